@@ -345,3 +345,16 @@ def request_service_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue wait of each served request."""
     return requests.service_lag(_table(spark, tables_dir, "load_requests"), _table(spark, tables_dir, "load_runs"))
 
+
+
+# Reference SQL (DuckDB dialect) for the key-based generators and stamps, whose values are fixed by formula.
+
+GEN_CLUSTERED_SQL = "SELECT o_orderkey, ((o_orderkey - 1) / 1000)::FLOAT AS clustered FROM orders"
+GEN_SCATTERED_SQL = "SELECT o_orderkey, abs(o_orderkey - 1)::FLOAT AS scattered FROM orders"
+GEN_PADDED_ID_SQL = (
+    "SELECT o_orderkey, repeat(' ', greatest(49 - o_orderkey, 0)::INT) || o_orderkey::VARCHAR AS small_vc FROM orders"
+)
+GEN_FILLER_SQL = "SELECT o_orderkey, repeat('x', 50) AS padding FROM orders"
+STAMP_LOAD_METADATA_SQL = (
+    "SELECT c_custkey, 1 AS op_type, TIMESTAMPTZ '2024-01-01 00:00:00+00' AS op_time FROM customer"
+)

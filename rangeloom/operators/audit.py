@@ -298,3 +298,88 @@ def approx_distinct_ids(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 def load_times(df: DataFrame, pattern: str = LOG_PATTERN) -> DataFrame:
     """Each distinct load time with its text in the loader's log pattern (UTC)."""
     return df.select("op_time").distinct().select("op_time", format_utc("op_time", pattern).alias("load_time_text"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the audits return.
+
+LOAD_SUMMARY_SQL = """
+SELECT op_time, count(*) AS rows, count(DISTINCT ID) AS distinct_ids, min(ID) AS min_id, max(ID) AS max_id,
+       count(*) FILTER (WHERE ID IS NULL) AS null_ids,
+       coalesce(count(DISTINCT ID) > 0 AND max(ID)::BIGINT - min(ID) + 1 = count(DISTINCT ID), false) AS contiguous
+FROM random_data GROUP BY op_time
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT ID, count(*) AS copies, count(DISTINCT op_time) AS loads,
+       count(DISTINCT (ID, CLUSTERED, SCATTERED, RANDOMISED, RANDOM_STRING, SMALL_VC, PADDING, op_type, op_time)) = 1
+         AS identical
+FROM random_data WHERE ID IS NOT NULL GROUP BY ID HAVING count(*) > 1
+"""
+
+ID_GAPS_SQL = """
+WITH ids AS (SELECT DISTINCT ID::BIGINT AS id FROM random_data WHERE ID IS NOT NULL),
+     nxt AS (SELECT id, lead(id) OVER (ORDER BY id) AS next_id FROM ids)
+SELECT id + 1 AS gap_start, next_id - 1 AS gap_end, next_id - id - 1 AS missing FROM nxt WHERE next_id > id + 1
+"""
+
+NULL_ID_ROWS_SQL = "SELECT * FROM random_data WHERE ID IS NULL"
+
+OVERLAPPING_LOADS_SQL = """
+WITH p AS (SELECT DISTINCT op_time, ID FROM random_data WHERE ID IS NOT NULL)
+SELECT a.op_time AS load_a, b.op_time AS load_b, count(*) AS shared_ids
+FROM p a JOIN p b ON a.ID = b.ID AND a.op_time < b.op_time GROUP BY a.op_time, b.op_time
+"""
+
+REPEATED_ROWS_SQL = """
+SELECT ID, CLUSTERED, SCATTERED, RANDOMISED, RANDOM_STRING, SMALL_VC, PADDING, op_type, op_time, count(*) AS copies
+FROM random_data GROUP BY ALL HAVING count(*) > 1
+"""
+
+LATE_LOADS_SQL = """
+WITH l AS (SELECT op_time, min(ID) AS min_id FROM random_data WHERE ID IS NOT NULL GROUP BY op_time)
+SELECT a.op_time, a.min_id, count(*) AS overtaken_by
+FROM l a JOIN l b ON b.op_time > a.op_time AND b.min_id < a.min_id GROUP BY a.op_time, a.min_id
+"""
+
+RANDOM_STRING_LETTER_COUNTS_SQL = """
+SELECT ch, count(*) AS occurrences
+FROM (SELECT unnest(string_split(RANDOM_STRING, '')) AS ch FROM random_data WHERE RANDOM_STRING IS NOT NULL)
+WHERE ch <> '' GROUP BY ch
+"""
+
+DEDUPE_FIRST_WRITER_SQL = """
+SELECT ID, CLUSTERED, SCATTERED, RANDOMISED, RANDOM_STRING, SMALL_VC, PADDING, op_type, op_time
+FROM (SELECT *, row_number() OVER (PARTITION BY ID ORDER BY op_time, RANDOM_STRING NULLS LAST, RANDOMISED NULLS LAST,
+                                   CLUSTERED NULLS FIRST, SCATTERED NULLS FIRST, SMALL_VC NULLS FIRST,
+                                   PADDING NULLS FIRST, op_type NULLS FIRST) AS rn
+      FROM random_data WHERE ID IS NOT NULL)
+WHERE rn = 1
+"""
+
+ROWS_LOADED_DAILY_SQL = """
+SELECT (op_time AT TIME ZONE 'UTC')::DATE AS day, count(DISTINCT op_time) AS loads, count(*) AS rows,
+       count(DISTINCT ID) AS distinct_ids
+FROM random_data GROUP BY 1
+"""
+
+FORMAT_LOAD_TIME_SQL = """
+SELECT DISTINCT op_time, strftime(op_time AT TIME ZONE 'UTC', '%d/%m/%Y %H:%M:%S.%S') AS load_time_text FROM random_data
+"""
+
+TABLE_STATE_SQL = "SELECT count(*) AS rows, max(ID) AS max_id FROM random_data"
+
+NEXT_ID_SQL = "SELECT (CASE WHEN count(*) = 0 THEN 1 ELSE max(ID) + 1 END)::BIGINT AS next_id FROM random_data"
+
+SELECT_IDS_SQL = "SELECT ID FROM random_data"
+
+TABLE_SCAN_SQL = "SELECT * FROM random_data"
+
+RANDOMISED_ZERO_SHARE_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs WHERE exit_code = 0),
+     s AS (SELECT op_time, min(num_rows) AS n FROM r WHERE op_time IS NOT NULL GROUP BY op_time
+           HAVING min(num_rows) = max(num_rows) AND min(num_rows) >= 2),
+     c AS (SELECT op_time, count(*) AS rows, count(*) FILTER (WHERE RANDOMISED = 0) AS zeros
+           FROM random_data WHERE RANDOMISED IS NOT NULL GROUP BY op_time)
+SELECT c.op_time, s.n, c.rows, c.zeros, c.zeros / c.rows AS zero_share, 2.0 / (s.n + 1) AS expected_share
+FROM c JOIN s USING (op_time) WHERE c.rows > 0
+"""

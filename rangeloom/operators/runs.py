@@ -185,3 +185,44 @@ def merge_run_history(spark: SparkSession, history: TableRef, reports: DataFrame
     observation = Observation("inserted")
     write_table(fresh.observe(observation, F.count(F.lit(1)).alias("rows")), history, "append")
     return int(observation.get.get("rows", 0))
+
+
+# Reference SQL (DuckDB dialect) stating what the run analytics return.
+
+RUN_DURATIONS_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs)
+SELECT run_id, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS seconds,
+       CASE WHEN exit_code = 0 AND epoch_us(finished_at) > epoch_us(started_at)
+            THEN num_rows / ((epoch_us(finished_at) - epoch_us(started_at)) / 1e6) END AS rows_per_second
+FROM r WHERE finished_at IS NOT NULL
+"""
+
+FAILED_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs)
+SELECT run_id, started_at, driver_pod,
+       CASE WHEN start_id IS NULL THEN 'before_read' WHEN op_time IS NULL THEN 'before_write' ELSE 'after_write' END AS stage
+FROM r WHERE exit_code <> 0 OR finished_at IS NULL
+"""
+
+RUN_OUTCOMES_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs)
+SELECT (started_at AT TIME ZONE 'UTC')::DATE AS day, count(*) AS runs, count(*) FILTER (WHERE exit_code <> 0) AS failed,
+       coalesce(sum(num_rows) FILTER (WHERE exit_code = 0), 0)::BIGINT AS rows_requested
+FROM r GROUP BY 1
+"""
+
+RECONCILE_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs WHERE exit_code = 0 AND op_time IS NOT NULL AND start_id IS NOT NULL)
+SELECT r.run_id, r.num_rows, count(d.ID) AS landed, count(DISTINCT d.ID) AS distinct_landed, count(d.ID) = r.num_rows AS tallies
+FROM r LEFT JOIN random_data d ON d.op_time = r.op_time AND d.ID >= r.start_id AND d.ID < r.start_id + r.num_rows
+GROUP BY r.run_id, r.num_rows
+"""
+
+OVERLAPPING_RUNS_SQL = """
+WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs)
+SELECT a.run_id AS run_a, b.run_id AS run_b, a.target_table, coalesce(a.start_id = b.start_id, false) AS same_start_id
+FROM r a JOIN r b ON a.target_table = b.target_table AND a.run_id < b.run_id
+ AND (b.finished_at IS NULL OR a.started_at <= b.finished_at) AND (a.finished_at IS NULL OR b.started_at <= a.finished_at)
+"""
+
+UPSERT_RUN_HISTORY_SQL = "SELECT DISTINCT ON (run_id) * FROM load_runs"
