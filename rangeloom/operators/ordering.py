@@ -15,7 +15,7 @@ of that key into one task. The helpers here split such groups:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -60,6 +60,16 @@ def with_next_value(
     )
 
 
+def use_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the SparkContext at the session's ``spark.checkpoint.dir`` when it has no folder yet."""
+    if spark.sparkContext.getCheckpointDir():
+        return
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    spark.sparkContext.setCheckpointDir(folder)
+
+
 def running_sum(
     df: DataFrame,
     keys: list[str],
@@ -72,15 +82,20 @@ def running_sum(
 
     ``order`` must make rows unique within a key, so the result is
     deterministic. No task holds more than one range partition of rows.
+    The block numbers are physical partition ids, so the blocked rows are
+    checkpointed once (to the shared checkpoint folder) and both the local
+    sums and the block totals read the same blocks.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     val = F.col(value) if isinstance(value, str) else value
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    use_checkpoint_dir(spark)
     blocked = (
         df.withColumn("_value", val)
         .repartitionByRange(parts, *[F.col(k) for k in keys], *order_cols)
         .withColumn("_block", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     local = blocked.withColumn(
         "_local",
