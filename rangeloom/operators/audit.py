@@ -383,3 +383,9 @@ WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs WHERE exit_code = 0),
 SELECT c.op_time, s.n, c.rows, c.zeros, c.zeros / c.rows AS zero_share, 2.0 / (s.n + 1) AS expected_share
 FROM c JOIN s USING (op_time) WHERE c.rows > 0
 """
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values "
+    "FROM random_data"
+    for c in LOADER_COLUMNS
+)

@@ -153,7 +153,8 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         _same_start(F.col("a.start_id"), F.col("b.start_id")),
     )
     open_runs = r.where(F.col("_e").isNull()).alias("o")
-    other = r.alias("x")
+    # A span that ends before it starts holds no instant and overlaps nothing.
+    other = r.where(F.col("_e").isNull() | (F.col("_e") >= F.col("_s"))).alias("x")
     open_pairs = open_runs.join(
         other,
         (F.col("o.target_table") == F.col("x.target_table"))
@@ -223,6 +224,7 @@ WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs)
 SELECT a.run_id AS run_a, b.run_id AS run_b, a.target_table, coalesce(a.start_id = b.start_id, false) AS same_start_id
 FROM r a JOIN r b ON a.target_table = b.target_table AND a.run_id < b.run_id
  AND (b.finished_at IS NULL OR a.started_at <= b.finished_at) AND (a.finished_at IS NULL OR b.started_at <= a.finished_at)
+ AND (a.finished_at IS NULL OR a.started_at <= a.finished_at) AND (b.finished_at IS NULL OR b.started_at <= b.finished_at)
 """
 
 UPSERT_RUN_HISTORY_SQL = "SELECT DISTINCT ON (run_id) * FROM load_runs"
