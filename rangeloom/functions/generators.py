@@ -27,10 +27,32 @@ def _lit_long(value: int) -> Column:
     return F.lit(int(value)).cast("long")
 
 
+def _mix64(x: int) -> int:
+    """A 64-bit finaliser (splitmix64) used to turn ``(seed, tag)`` into one signed constant on the driver."""
+    x = (x + 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
+    x = ((x ^ (x >> 30)) * 0xBF58476D1CE4E5B9) & 0xFFFFFFFFFFFFFFFF
+    x = ((x ^ (x >> 27)) * 0x94D049BB133111EB) & 0xFFFFFFFFFFFFFFFF
+    x ^= x >> 31
+    return x - (1 << 64) if x >= 1 << 63 else x
+
+
+def stream_key(seed: int | Column, tag: int) -> Column:
+    """A 64-bit constant naming one random stream ``(seed, tag)``; a column when the seed is per row."""
+    if isinstance(seed, Column):
+        return F.xxhash64(seed.cast("long"), _lit_long(tag))
+    return F.lit(_mix64(_mix64(int(seed)) ^ int(tag))).cast("long")
+
+
 def keyed_hash(seed: int | Column, tag: int, *keys: Column | str) -> Column:
-    """Signed 64-bit hash of ``(seed, tag, keys...)``, repeatable on every run."""
-    seed_col = seed.cast("long") if isinstance(seed, Column) else _lit_long(seed)
-    return F.xxhash64(seed_col, _lit_long(tag), *keys)
+    """Signed 64-bit hash of ``(seed, tag, keys...)``, repeatable on every run.
+
+    The first key is XOR-ed with the stream constant of ``(seed, tag)``, a
+    bijection, so each stream hashes distinct inputs and every hash takes
+    only the keys as inputs (smaller generated code than hashing the seed
+    and tag as extra inputs).
+    """
+    first, *rest = [F.col(k) if isinstance(k, str) else k for k in keys]
+    return F.xxhash64(first.cast("long").bitwiseXOR(stream_key(seed, tag)), *rest)
 
 
 def keyed_hash63(seed: int | Column, tag: int, *keys: Column | str) -> Column:
@@ -78,16 +100,17 @@ def randomised(key: Column | str, n: int | Column, seed: int = 42) -> Column:
     return (draw % size).cast("float")
 
 
-def _letter_indexes(key: Column, seed: int, count: int, block: Column | None) -> list[Column]:
+def _letter_indexes(key: Column, seed: int | Column, count: int, block: Column | None) -> list[Column]:
     """``count`` uniform draws from ``[0, 52)``, two per 64-bit hash.
 
     Each draw maps a 32-bit half of a hash to ``(half * 52) >> 32``, which is
     uniform to within ``52 / 2**32`` and needs no division.
     """
     draws = []
+    mixed = key.bitwiseXOR(stream_key(seed, TAG_RANDOM_STRING))
     for h in range((count + 1) // 2):
-        inputs = [key, _lit_long(h)] if block is None else [key, block, _lit_long(h)]
-        hashed = keyed_hash(seed, TAG_RANDOM_STRING, *inputs)
+        position = _lit_long(h) if block is None else block * F.lit(64) + F.lit(h)
+        hashed = F.xxhash64(mixed, position)
         halves = [hashed.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(hashed, 32)]
         for half in halves[: count - 2 * h]:
             draws.append(F.shiftrightunsigned(half * F.lit(52), 32))
@@ -97,21 +120,35 @@ def _letter_indexes(key: Column, seed: int, count: int, block: Column | None) ->
 def _letters_from_indexes(indexes: list[Column]) -> Column:
     """Render letter indexes in ``[0, 52)`` as a string of ASCII letters.
 
-    Base64 writes sextets 0-25 as ``A-Z`` and 26-51 as ``a-z``, so packing the
-    indexes eight to a 48-bit word, hex-encoding the words and base64-encoding
-    the bytes yields exactly the letters, with a handful of string operations
-    per row instead of one per letter.
+    Base64 writes sextets 0-25 as ``A-Z`` and 26-51 as ``a-z``. The indexes
+    are laid out as consecutive sextets of a bit stream held in 64-bit words
+    (a sextet may straddle two words), each word becomes its 8 big-endian
+    bytes (through 16 hex digits), and base64 of the bytes spells the
+    letters: a handful of operations per row instead of one string operation
+    per letter.
     """
-    words = []
-    for w in range(0, len(indexes), 8):
-        word = None
-        for i in range(8):
-            if w + i < len(indexes):
-                part = F.shiftleft(indexes[w + i], 6 * (7 - i))
-                word = part if word is None else word.bitwiseOR(part)
-        words.append(F.lpad(F.hex(word), 12, "0"))
-    encoded = F.base64(F.unhex(F.concat(*words)))
-    return F.substr(encoded, F.lit(1), F.lit(len(indexes)))
+    count = len(indexes)
+    words = -(-(6 * count) // 64)
+    parts: list[list[Column]] = [[] for _ in range(words)]
+    for k, idx in enumerate(indexes):
+        first_bit = 6 * k
+        j = first_bit // 64
+        end_bit = first_bit + 6
+        if end_bit <= 64 * (j + 1):
+            parts[j].append(F.shiftleft(idx, 64 * (j + 1) - end_bit))
+        else:
+            high = 64 * (j + 1) - first_bit
+            low = 6 - high
+            parts[j].append(F.shiftright(idx, low))
+            parts[j + 1].append(F.shiftleft(idx.bitwiseAND(F.lit((1 << low) - 1)), 64 - low))
+    packed = []
+    for group in parts:
+        word = group[0]
+        for part in group[1:]:
+            word = word.bitwiseOR(part)
+        packed.append(F.lpad(F.hex(word), 16, "0"))
+    encoded = F.base64(F.unhex(F.concat(*packed)))
+    return F.substr(encoded, F.lit(1), F.lit(count))
 
 
 def random_string(key: Column | str, length: int = 50, seed: int = 42) -> Column:
