@@ -31,6 +31,8 @@ class TableRef:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
     name: str | None = None
+    # Schema to read with, for sources that do not store one (JSON, CSV); None reads the source's own.
+    schema: T.StructType | None = None
 
     @property
     def label(self) -> str:
@@ -79,7 +81,11 @@ def read_table(
     columns by default).
     """
     try:
-        df = _reader(spark, ref, None).load(ref.location) if ref.location else _reader(spark, ref, None).load()
+        reader = _reader(spark, ref, ref.schema)
+        df = reader.load(ref.location) if ref.location else reader.load()
+        if ref.schema is not None:
+            # Sources given a schema resolve paths lazily; touch the files now so a missing table fails here.
+            df.inputFiles()
         return df
     except AnalysisException as err:
         if not _is_missing(err):
