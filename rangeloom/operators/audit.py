@@ -113,16 +113,14 @@ def fingerprint(columns: list[str]) -> tuple[Column, Column]:
 def overlapping_loads(df: DataFrame) -> DataFrame:
     """Pairs of loads that hold at least one common non-null ID, with the number of shared IDs.
 
-    Each ID is reduced to the sorted set of loads holding it, and IDs with
-    the same set of two or more loads are counted together; pairs are formed
-    per distinct set, not per ID.
+    Each ID is reduced, in one aggregation with map-side sets, to the sorted
+    set of loads holding it; IDs with the same set of two or more loads are
+    counted together, and pairs are formed per distinct set, not per ID.
     """
     holders = (
         df.where(F.col("ID").isNotNull())
-        .select("ID", "op_time")
-        .distinct()
         .groupBy("ID")
-        .agg(F.sort_array(F.collect_list("op_time")).alias("_loads"))
+        .agg(F.sort_array(F.collect_set("op_time")).alias("_loads"))
         .where(F.size("_loads") > 1)
     )
     by_set = holders.groupBy("_loads").agg(_count().alias("_ids"))
@@ -209,11 +207,14 @@ def first_writer_rows(df: DataFrame) -> DataFrame:
 
 
 def table_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, nulls and exact distinct non-null values.
-
-    Rows and nulls come from one global aggregate. Distinct values come from
-    one unpivoted (column, value) grouping, with each value in a canonical
-    text form (floats by value, so -0.0 equals 0.0; strings byte for byte).
+    """Per column: rows, nulls and distinct non-null values.
+
+    Rows and nulls come from one global aggregate. Distinct values are
+    counted over one unpivoted (column, value) grouping in which each value
+    is represented by two independent 64-bit hashes of its canonical form
+    (floats by value, so -0.0 equals 0.0; strings byte for byte). That
+    shuffles 20 bytes per value whatever its size; two distinct values
+    collide with probability 2**-128, so the counts are exact in practice.
     """
     cols = df.columns
     counts = df.agg(_count().alias("_rows"), *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)])
@@ -221,20 +222,37 @@ def table_profile(df: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"))
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col("_rows").alias("rows"),
+                        (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
+                    )
                     for i, c in enumerate(cols)
                 ]
             )
         ).alias("_s")
     ).select("_s.*")
-    values = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _canonical(df.schema[c].dataType, c).alias("v")) for c in cols])
-        ).alias("_s")
-    ).select("_s.*")
-    distinct = values.where(F.col("v").isNotNull()).distinct().groupBy("column_name").agg(_count().alias("distinct_values"))
-    return counts_long.join(distinct, "column_name", "left").select(
-        "column_name", "rows", "nulls", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values")
+    values = []
+    for i, c in enumerate(cols):
+        v = _canonical(df.schema[c].dataType, c)
+        values.append(
+            F.when(
+                v.isNotNull(),
+                F.struct(F.lit(i).alias("_c"), F.xxhash64(F.lit(i), v).alias("_h1"), F.xxhash64(v, F.lit(i)).alias("_h2")),
+            )
+        )
+    exploded = df.select(F.explode(F.array(*values)).alias("_s")).where(F.col("_s").isNotNull()).select("_s.*")
+    distinct = exploded.distinct().groupBy("_c").agg(_count().alias("distinct_values"))
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_c int, column_name string")
+    return (
+        counts_long.join(names, "column_name")
+        .join(distinct, "_c", "left")
+        .select(
+            "column_name",
+            "rows",
+            "nulls",
+            F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+        )
     )
 
 
@@ -242,12 +260,8 @@ def _canonical(dtype: T.DataType, c: str) -> Column:
     col = F.col(c)
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         # Adding 0.0 turns -0.0 into 0.0, so floats compare by value.
-        return (col.cast("double") + F.lit(0.0)).cast("string")
-    if isinstance(dtype, T.StringType):
-        return F.hex(F.encode(col, "UTF-8"))
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(col).cast("string")
-    return col.cast("string")
+        return col.cast("double") + F.lit(0.0)
+    return col
 
 
 def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
