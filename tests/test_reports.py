@@ -88,3 +88,21 @@ def test_bulk_generation_round_trip(spark, scratch):
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     with pytest.raises(Exception):
         bulk_generate(spark, TableRef(f"{scratch}/a"), 10, op_time=T0)
+
+
+def test_run_history_merge_is_idempotent_and_order_free(spark, data_dir, scratch):
+    from rangeloom.operators.runs import RUN_COLUMNS, merge_run_history
+
+    reports = read_parquet_table(spark, os.path.join(data_dir, "odd"), "load_runs")
+    whole = TableRef(f"{scratch}/whole")
+    assert merge_run_history(spark, whole, reports) == reports.select("run_id").distinct().count()
+    assert merge_run_history(spark, whole, reports) == 0
+    split = TableRef(f"{scratch}/split")
+    late, early = reports.where("started_at >= '2026-07-01'"), reports.where("started_at < '2026-07-01'")
+    merge_run_history(spark, split, late)
+    merge_run_history(spark, split, reports)
+    merge_run_history(spark, split, early)
+    a = spark.read.parquet(whole.location).select(*RUN_COLUMNS)
+    b = spark.read.parquet(split.location).select(*RUN_COLUMNS)
+    assert a.count() == b.count() == reports.select("run_id").distinct().count()
+    assert a.exceptAll(b).count() == 0
