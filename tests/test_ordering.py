@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from rangeloom.operators.ordering import dominance_counts, running_sum, with_next_value
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from rangeloom.functions.schema import LOADER_SCHEMA
 from rangeloom.operators.batch import generate_batch
