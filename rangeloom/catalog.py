@@ -347,7 +347,7 @@ def request_service_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the key-based generators and stamps, whose values are fixed by formula.
+# Expected results as DuckDB SQL for the key-based generators and stamps, whose values are fixed by formula.
 
 GEN_CLUSTERED_SQL = "SELECT o_orderkey, ((o_orderkey - 1) / 1000)::FLOAT AS clustered FROM orders"
 GEN_SCATTERED_SQL = "SELECT o_orderkey, abs(o_orderkey - 1)::FLOAT AS scattered FROM orders"

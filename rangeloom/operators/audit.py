@@ -314,7 +314,7 @@ def load_times(df: DataFrame, pattern: str = LOG_PATTERN) -> DataFrame:
     return df.select("op_time").distinct().select("op_time", format_utc("op_time", pattern).alias("load_time_text"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the audits return.
+# Expected results as DuckDB SQL (tables as views under their names) stating what the audits return.
 
 LOAD_SUMMARY_SQL = """
 SELECT op_time, count(*) AS rows, count(DISTINCT ID) AS distinct_ids, min(ID) AS min_id, max(ID) AS max_id,

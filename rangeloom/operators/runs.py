@@ -188,7 +188,7 @@ def merge_run_history(spark: SparkSession, history: TableRef, reports: DataFrame
     return int(observation.get.get("rows", 0))
 
 
-# Reference SQL (DuckDB dialect) stating what the run analytics return.
+# Expected results as DuckDB SQL stating what the run analytics return.
 
 RUN_DURATIONS_SQL = """
 WITH r AS (SELECT DISTINCT ON (run_id) * FROM load_runs)

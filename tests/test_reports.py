@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against exact computations or their stated laws."""
+"""Jobs without DuckDB SQL, checked against exact computations or their stated laws."""
 
 import datetime as dt
 import math
