@@ -39,7 +39,7 @@ def test_request_stream_matches_batch_plan(spark, data_dir, scratch):
         spark.createDataFrame([], "target string, first_id bigint"),
     ).where("start_id IS NOT NULL")
     sizes = plan.groupBy("target").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("end_id") - F.col("start_id")).alias("rows"))
-    expected = {}
+    expected = {r.target: (r.target, 0, 0, None, None, 0) for r in validated_requests(reqs, settings).select("target").distinct().collect()}
     for r in sizes.collect():
         rows = int(r.rows)
         expected[r.target] = (r.target, r.n, rows, 1 if rows else None, rows if rows else None, rows)
