@@ -278,6 +278,11 @@ def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.overlapping_runs(_table(spark, tables_dir, "load_runs"))
 
 
+def duplicate_id_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of loads sharing IDs, with whether the runs behind them overlapped in time."""
+    return runs.duplicate_id_causes(table_scan(spark, tables_dir), _table(spark, tables_dir, "load_runs"))
+
+
 def upsert_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run reports merged into a new run history table, read back."""
     history = TableRef(new_location(spark, "run-history"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rangeloom.functions.timefmt import seconds_between, utc_day
-from rangeloom.operators.audit import successful_runs
+from rangeloom.operators.audit import overlapping_loads, successful_runs
 from rangeloom.sources.tables import TableRef, read_table, write_table
 
 RUN_COLUMNS = [
@@ -174,6 +174,46 @@ def _same_start(a: Column, b: Column) -> Column:
     return F.coalesce(a == b, F.lit(False)).alias("same_start_id")
 
 
+def load_spans(runs: DataFrame) -> DataFrame:
+    """Per load time of successful runs: how many runs stamped it and the span they ran in (open if one never ended)."""
+    ok = successful_runs(runs).where(F.col("op_time").isNotNull())
+    return ok.groupBy("op_time").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min("started_at").alias("_from"),
+        F.when(F.count(F.lit(1)) == F.count("finished_at"), F.max("finished_at")).alias("_to"),
+    )
+
+
+def duplicate_id_causes(table: DataFrame, runs: DataFrame) -> DataFrame:
+    """Why pairs of loads share IDs: their runs overlapped in time, ran one after the other, or are unknown.
+
+    Builds on :func:`rangeloom.operators.audit.overlapping_loads` and joins
+    each load of a pair to the span of the successful runs that stamped it.
+    ``concurrent`` means the spans share an instant, so the runs could read
+    the same table state; ``sequential`` means one finished before the
+    other started (a rerun or retried write reused IDs); ``no_run`` means a
+    load has no successful run report.
+    """
+    spans = load_spans(runs)
+    a = spans.select(F.col("op_time").alias("load_a"), F.col("runs").alias("runs_a"), F.col("_from").alias("_fa"), F.col("_to").alias("_ta"))
+    b = spans.select(F.col("op_time").alias("load_b"), F.col("runs").alias("runs_b"), F.col("_from").alias("_fb"), F.col("_to").alias("_tb"))
+    pairs = overlapping_loads(table).join(a, "load_a", "left").join(b, "load_b", "left")
+    overlap = (F.col("_ta").isNull() | (F.col("_fb") <= F.col("_ta"))) & (F.col("_tb").isNull() | (F.col("_fa") <= F.col("_tb")))
+    cause = (
+        F.when(F.col("runs_a").isNull() | F.col("runs_b").isNull(), F.lit("no_run"))
+        .when(overlap, F.lit("concurrent"))
+        .otherwise(F.lit("sequential"))
+    )
+    return pairs.select(
+        "load_a",
+        "load_b",
+        "shared_ids",
+        F.coalesce(F.col("runs_a"), F.lit(0)).alias("runs_a"),
+        F.coalesce(F.col("runs_b"), F.lit(0)).alias("runs_b"),
+        cause.alias("cause"),
+    )
+
+
 def merge_run_history(spark: SparkSession, history: TableRef, reports: DataFrame) -> int:
     """Insert reports of unseen run_ids into the run history table; known runs stay unchanged.
 
@@ -228,3 +268,17 @@ FROM r a JOIN r b ON a.target_table = b.target_table AND a.run_id < b.run_id
 """
 
 UPSERT_RUN_HISTORY_SQL = "SELECT DISTINCT ON (run_id) * FROM load_runs"
+
+DUPLICATE_ID_CAUSES_SQL = """
+WITH p AS (SELECT DISTINCT op_time, ID FROM random_data WHERE ID IS NOT NULL),
+pairs AS (SELECT a.op_time AS load_a, b.op_time AS load_b, count(*) AS shared_ids
+          FROM p a JOIN p b ON a.ID = b.ID AND a.op_time < b.op_time GROUP BY 1, 2),
+r AS (SELECT DISTINCT ON (run_id) * FROM load_runs WHERE exit_code = 0 AND op_time IS NOT NULL),
+s AS (SELECT op_time, count(*) AS runs, min(started_at) AS f,
+             CASE WHEN count(*) = count(finished_at) THEN max(finished_at) END AS t FROM r GROUP BY op_time)
+SELECT load_a, load_b, shared_ids, coalesce(sa.runs, 0) AS runs_a, coalesce(sb.runs, 0) AS runs_b,
+       CASE WHEN sa.runs IS NULL OR sb.runs IS NULL THEN 'no_run'
+            WHEN (sa.t IS NULL OR sb.f <= sa.t) AND (sb.t IS NULL OR sa.f <= sb.t) THEN 'concurrent'
+            ELSE 'sequential' END AS cause
+FROM pairs LEFT JOIN s sa ON sa.op_time = load_a LEFT JOIN s sb ON sb.op_time = load_b
+"""
