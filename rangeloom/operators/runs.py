@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rangeloom.functions.timefmt import seconds_between, utc_day
 from rangeloom.operators.audit import overlapping_loads, successful_runs
+from rangeloom.operators.intervals import interval_join
 from rangeloom.sources.tables import TableRef, read_table, write_table
 
 RUN_COLUMNS = [
@@ -38,8 +39,8 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
 def reconcile_runs(runs: DataFrame, table: DataFrame) -> DataFrame:
     """Per successful run: reported batch size vs rows of its load that landed in the table.
 
-    The run reports are joined to the table on ``op_time`` with the ID
-    interval as an extra condition; the table side is never regrouped by row.
+    The run reports are joined to the table on ``op_time`` and the ID's
+    bucket, then on the ID interval (see :mod:`rangeloom.operators.intervals`).
     """
     ok = successful_runs(runs).where(F.col("op_time").isNotNull() & F.col("start_id").isNotNull())
     iv = ok.select(
@@ -50,7 +51,7 @@ def reconcile_runs(runs: DataFrame, table: DataFrame) -> DataFrame:
     )
     rows = table.select("op_time", "ID").where(F.col("ID").isNotNull())
     landed = (
-        rows.join(iv, (rows["op_time"] == iv["_t"]) & (rows["ID"] >= iv["_s"]) & (rows["ID"] < iv["_e"]))
+        interval_join(rows, iv, ["op_time"], "ID", ["_t"], "_s", "_e")
         .groupBy("run_id", "ID")
         .agg(F.count(F.lit(1)).alias("_c"))
         .groupBy("run_id")

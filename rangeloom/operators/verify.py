@@ -5,11 +5,13 @@ A row's runs are the successful runs with its ``op_time`` whose ID interval
 row's batch size ``n``. Rules that depend on ``n`` (clustered, scattered,
 randomised) are broken only if broken under every matching ``n``.
 
-The run reports are small and are joined to the rows on ``op_time`` with
-the interval as an extra condition, so Spark can broadcast them after
-checking their size at run time (or fall back to a skew-aware sort-merge
-join). Most rows match one run; only rows inside ID intervals that several
-runs of one load share are regrouped, by row, to combine their verdicts.
+The run reports are small and are joined to the rows on ``op_time`` and
+the ID's bucket, then on the interval (see
+:mod:`rangeloom.operators.intervals`), so Spark can broadcast them after
+checking their size at run time, or fall back to a sort-merge join whose
+keys split a hot load time. Most rows match one run; only rows inside ID
+intervals that several runs of one load share are regrouped, by row, to
+combine their verdicts.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from rangeloom.functions import generators as G
 from rangeloom.functions.schema import LOADER_COLUMNS
 from rangeloom.operators.audit import successful_runs
+from rangeloom.operators.intervals import interval_join
 from rangeloom.sources.tables import TableRef, read_table, write_table
 
 # Rules in report order.
@@ -79,12 +82,7 @@ def rule_verdicts(df: DataFrame, runs: DataFrame) -> DataFrame:
     fixed = _broken_fixed()
     rows = df.withColumns({f"_b_{k}": v for k, v in fixed.items()})
     runs_iv = _run_intervals(runs)
-    cond = (
-        (rows["op_time"] == runs_iv["_run_time"])
-        & (rows["ID"] >= runs_iv["_start"])
-        & (rows["ID"] < runs_iv["_end"])
-    )
-    joined = rows.join(runs_iv, cond, "left")
+    joined = interval_join(rows, runs_iv, ["op_time"], "ID", ["_run_time"], "_start", "_end", "left")
     n_broken = _broken_for_n(F.col("_n"))
     flagged = joined.withColumns({f"_b_{k}": v for k, v in n_broken.items()}).withColumn(
         "_b_no_run", F.col("_n").isNull()
@@ -92,9 +90,14 @@ def rule_verdicts(df: DataFrame, runs: DataFrame) -> DataFrame:
     keep = [*LOADER_COLUMNS, *[f"_b_{k}" for k in RULES]]
     single = flagged.where(~F.coalesce(F.col("_shared"), F.lit(False))).select(*keep)
     # Rows inside a shared interval may match several runs: combine per row.
-    shared_rows = (
-        rows.withColumn("_row", F.monotonically_increasing_id())
-        .join(runs_iv.where("_shared"), cond, "inner")
+    shared_rows = interval_join(
+        rows.withColumn("_row", F.monotonically_increasing_id()),
+        runs_iv.where("_shared"),
+        ["op_time"],
+        "ID",
+        ["_run_time"],
+        "_start",
+        "_end",
     )
     shared_flags = shared_rows.withColumns({f"_b_{k}": v for k, v in n_broken.items()})
     combined = shared_flags.groupBy("_row").agg(
