@@ -11,9 +11,9 @@ of that key into one task. The helpers here split such groups:
   prefix scan: the rows are range-partitioned on ``(keys, order)``, each
   block sums locally, and block totals (at most one per partition and key)
   give every block its offset.
-- :func:`dominance_counts` counts, per point, the points below-left of it in
-  two dimensions, as 32 one-dimensional running counts over aligned binary
-  blocks of the first coordinate.
+- :func:`dominance_counts` counts, per point, the points with a smaller first
+  and a larger second coordinate, as 32 one-dimensional running counts over
+  aligned binary blocks of the first coordinate.
 """
 
 from __future__ import annotations
