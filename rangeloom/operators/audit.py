@@ -182,10 +182,10 @@ def successful_runs(runs: DataFrame) -> DataFrame:
 
 def character_counts(df: DataFrame, column: str = "RANDOM_STRING") -> DataFrame:
     """Occurrences of every character (Unicode code point) over all non-null values of a string column."""
-    chars = df.where(F.col(column).isNotNull()).select(
-        F.explode(F.regexp_extract_all(F.col(column), F.lit("(?s)(.)"), 1)).alias("ch")
-    )
-    return chars.groupBy("ch").agg(_count().alias("occurrences"))
+    # Splitting on the empty pattern yields code points (supplementary characters stay whole); an empty
+    # string yields one empty piece, which is not a character.
+    chars = df.where(F.col(column).isNotNull()).select(F.explode(F.split(F.col(column), "")).alias("ch"))
+    return chars.where(F.col("ch") != "").groupBy("ch").agg(_count().alias("occurrences"))
 
 
 def first_writer_rows(df: DataFrame) -> DataFrame:

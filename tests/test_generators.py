@@ -109,3 +109,12 @@ def test_bad_batches_are_rejected(spark):
 def test_generation_stays_in_codegen_without_python(spark):
     plan = generate_batch(spark, 1, 10)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Exchange" not in plan
+
+
+def test_character_counts_use_code_points(spark):
+    from rangeloom.operators.audit import character_counts
+
+    # Made-up strings: a supplementary character, an accented letter, a newline, a space and an empty string.
+    df = spark.createDataFrame([("a\U0001F600bé\n a",), ("",), (None,)], "RANDOM_STRING string")
+    got = {r.ch: r.occurrences for r in character_counts(df).collect()}
+    assert got == {"a": 2, "\U0001F600": 1, "b": 1, "é": 1, "\n": 1, " ": 1}
