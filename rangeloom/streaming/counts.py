@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rangeloom.functions.schema import LOADER_SCHEMA
 from rangeloom.functions.timefmt import utc_day
 from rangeloom.streaming.requests import REQUEST_SCHEMA
+from rangeloom.streaming.triggers import trigger_options
 
 
 def _snapshot_writer(path: str):
@@ -18,7 +19,14 @@ def _snapshot_writer(path: str):
     return write
 
 
-def start_rows_per_day(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+def start_rows_per_day(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep running row counts per load (UTC day, op_time) while rows keep landing in ``source``.
 
     The state holds one row per load, not per row. Every micro-batch
@@ -33,7 +41,7 @@ def start_rows_per_day(spark: SparkSession, source: str, out: str, checkpoint: s
         per_load.writeStream.outputMode("complete")
         .foreachBatch(_snapshot_writer(out))
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(every))
         .start()
     )
 
@@ -55,6 +63,7 @@ def start_hourly_request_counts(
     checkpoint: str,
     lateness: str = "2 hours",
     files_per_batch: int = 1,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Count distinct requests per hour of ``requested_at`` as they arrive.
 
@@ -76,6 +85,6 @@ def start_hourly_request_counts(
         .format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(every))
         .start()
     )

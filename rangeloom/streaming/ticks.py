@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rangeloom.functions.schema import LOADER_COLUMNS
 from rangeloom.operators.batch import generate_batch
+from rangeloom.streaming.triggers import trigger_options
 
 TICK_SCHEMA = T.StructType([T.StructField("tick", T.LongType())])
 
@@ -53,14 +54,19 @@ class TickBatchHandler:
 
 
 def start_tick_generation(
-    spark: SparkSession, ticks: str, handler: TickBatchHandler, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession,
+    ticks: str,
+    handler: TickBatchHandler,
+    checkpoint: str,
+    files_per_batch: int = 1,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Process all tick files present in ``ticks``; a later start resumes from the checkpoint."""
     stream = spark.readStream.schema(TICK_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(ticks)
     return (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger_options(every))
         .start()
     )
 
