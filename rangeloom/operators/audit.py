@@ -264,10 +264,14 @@ def _canonical(dtype: T.DataType, c: str) -> Column:
     return col
 
 
-def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """Compare a table's schema with the loader's nine columns (names case-insensitive, nullability ignored)."""
+def schema_rows(schema: T.StructType) -> list[tuple[str, str | None, str | None, bool]]:
+    """Compare a schema with the loader's nine columns (names case-insensitive, nullability ignored).
+
+    One entry per expected column, then one per extra stored column:
+    ``(column_name, expected_type, found_type, matches)``. Pure metadata.
+    """
     stored = {f.name.lower(): f for f in schema.fields}
-    rows = []
+    rows: list[tuple[str, str | None, str | None, bool]] = []
     expected_names = set()
     for name, type_name in EXPECTED_TYPES:
         expected_names.add(name.lower())
@@ -277,15 +281,20 @@ def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         if f.name.lower() not in expected_names:
             rows.append((f.name, None, f.dataType.simpleString().upper(), False))
+    return rows
+
+
+def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """:func:`schema_rows` as a DataFrame."""
     out_schema = "column_name string, expected_type string, found_type string, matches boolean"
-    return spark.createDataFrame(rows, out_schema)
+    return spark.createDataFrame(schema_rows(schema), out_schema)
 
 
 def require_loader_schema(df: DataFrame) -> None:
-    """Stop a load when any expected column is missing or has another type."""
-    bad = [r for r in schema_report(df.sparkSession, df.schema).collect() if r.expected_type and not r.matches]
+    """Stop a load when any expected column is missing or has another type (no Spark job runs)."""
+    bad = [r for r in schema_rows(df.schema) if r[1] and not r[3]]
     if bad:
-        detail = ", ".join(f"{r.column_name} (expected {r.expected_type}, found {r.found_type})" for r in bad)
+        detail = ", ".join(f"{name} (expected {want}, found {got})" for name, want, got, _ in bad)
         raise SchemaMismatchError(f"target schema does not match the loader's: {detail}")
 
 
