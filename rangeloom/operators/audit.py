@@ -103,10 +103,15 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 
 
 def fingerprint(columns: list[str]) -> tuple[Column, Column]:
-    """Two independent 64-bit hashes of a row's columns, with a null marker per column."""
-    parts: list[Column] = []
-    for c in columns:
-        parts += [F.col(c), F.isnull(F.col(c))]
+    """Two independent 64-bit hashes of a row's columns and of which of them are null.
+
+    The null bitmap tells apart rows that differ only in where a null sits,
+    which the hash alone (it skips nulls) would not.
+    """
+    nulls = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        nulls = nulls.bitwiseOR(F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    parts = [nulls, *[F.col(c) for c in columns]]
     return G.keyed_hash(7, 11, *parts), G.keyed_hash(13, 17, *parts)
 
 
