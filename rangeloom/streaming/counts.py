@@ -8,13 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rangeloom.functions.schema import LOADER_SCHEMA
 from rangeloom.functions.timefmt import utc_day
+from rangeloom.streaming.commits import append_attempt, committed_attempts, mark_committed, new_attempt, read_committed
 from rangeloom.streaming.requests import REQUEST_SCHEMA
 from rangeloom.streaming.triggers import trigger_options
 
 
+def _commits(out: str) -> str:
+    # A folder whose name starts with "_" is skipped when Spark lists the snapshots' files.
+    return f"{out.rstrip('/')}/_commits"
+
+
 def _snapshot_writer(path: str):
+    """Append each micro-batch's complete counts as a new snapshot, then its commit marker."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        attempt = new_attempt()
+        append_attempt(batch.withColumn("batch_id", F.lit(batch_id)), path, attempt, ["batch_id"])
+        mark_committed(batch.sparkSession, _commits(path), {"batch_id": batch_id}, attempt)
 
     return write
 
@@ -29,9 +39,10 @@ def start_rows_per_day(
 ) -> StreamingQuery:
     """Keep running row counts per load (UTC day, op_time) while rows keep landing in ``source``.
 
-    The state holds one row per load, not per row. Every micro-batch
-    replaces the snapshot at ``out`` with the full, updated counts; late rows
-    for an earlier day still update that day (no watermark drops them).
+    The state holds one row per load, not per row. Every micro-batch appends
+    a snapshot of the full, updated counts to ``out`` (readers take the latest
+    committed one); late rows for an earlier day still update that day (no
+    watermark drops them).
     """
     rows = spark.readStream.schema(LOADER_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     per_load = rows.groupBy(utc_day("op_time").alias("day"), "op_time").agg(
@@ -47,8 +58,12 @@ def start_rows_per_day(
 
 
 def rows_per_day(spark: SparkSession, out: str) -> DataFrame:
-    """Per UTC day: rows, rows with an ID and distinct loads, from the latest snapshot."""
-    snap = spark.read.parquet(out)
+    """Per UTC day: rows, rows with an ID and distinct loads, from the latest committed snapshot."""
+    latest = committed_attempts(spark, _commits(out), ["batch_id"]).agg(F.max("batch_id").alias("batch_id"))
+    snap = read_committed(spark, out, _commits(out), ["batch_id"])
+    if snap is None:
+        return spark.createDataFrame([], "day date, rows bigint, id_rows bigint, loads bigint")
+    snap = snap.join(latest, "batch_id", "left_semi")
     return snap.groupBy("day").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("id_rows").cast("long").alias("id_rows"),

@@ -2,9 +2,11 @@
 
 Tick ``i`` (1, 2, ...) appends IDs ``(i - 1) * b + 1`` to ``i * b``, all stamped
 with one load time that rises with ``i``. Everything a tick writes is a
-function of ``i`` alone and lands in that tick's own partition of the target,
-so a tick re-run after a restart rewrites the same rows: IDs are never
-repeated or skipped across stops and restarts.
+function of ``i`` alone; each attempt appends its rows tagged with an
+attempt id and then a commit marker, and readers take one committed attempt
+per tick (:mod:`rangeloom.streaming.commits`). A tick re-run after a restart
+is therefore read once: IDs are never repeated or skipped, and nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rangeloom.functions.schema import LOADER_COLUMNS
+from rangeloom.functions.schema import LOADER_COLUMNS, LOADER_SCHEMA
 from rangeloom.operators.batch import generate_batch
+from rangeloom.streaming.commits import append_attempt, mark_committed, new_attempt, read_committed
 from rangeloom.streaming.triggers import trigger_options
 
 TICK_SCHEMA = T.StructType([T.StructField("tick", T.LongType())])
@@ -45,12 +48,9 @@ class TickBatchHandler:
                 self.op_type,
                 self.base_time + dt.timedelta(minutes=i),
             ).withColumn("tick", F.lit(i))
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("tick")
-                .parquet(self.target)
-            )
+            attempt = new_attempt()
+            append_attempt(rows, self.target, attempt, ["tick"])
+            mark_committed(batch.sparkSession, _commits(self.target), {"tick": i}, attempt)
 
 
 def start_tick_generation(
@@ -71,6 +71,14 @@ def start_tick_generation(
     )
 
 
+def _commits(target: str) -> str:
+    # A folder whose name starts with "_" is skipped when Spark lists the target's files.
+    return f"{target.rstrip('/')}/_commits"
+
+
 def generated_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The target's rows with the loader's nine columns."""
-    return spark.read.parquet(target).select(*LOADER_COLUMNS)
+    """The target's rows (committed attempts only) with the loader's nine columns."""
+    rows = read_committed(spark, target, _commits(target), ["tick"])
+    if rows is None:
+        return spark.createDataFrame([], LOADER_SCHEMA)
+    return rows.select(*LOADER_COLUMNS)
