@@ -36,3 +36,11 @@ def test_dominance_counts_match_brute_force(spark):
     got = {r.k: r.dominated_by for r in dominance_counts(df, "k", "x", "y").collect()}
     for k, x, y in pts:
         assert got[k] == sum(1 for _, x2, y2 in pts if x2 < x and y2 > y)
+
+
+def test_next_value_over_full_64_bit_range(spark):
+    rnd = random.Random(9)
+    values = sorted({rnd.randrange(-(2**63), 2**63) for _ in range(300)} | {-(2**63), 2**63 - 1, 0, 1, 2})
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    got = {r.v: r.next_value for r in with_next_value(df, "v", [], value_bits=64, bucket_bits=20).collect()}
+    assert got == dict(zip(values, values[1:] + [None]))
