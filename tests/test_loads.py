@@ -109,3 +109,13 @@ def test_one_op_time_per_write(spark):
     assert batch.select("op_time").distinct().count() == 1
     assert batch.where(F.col("op_type").isNull()).count() == 0
     assert generate_batch(spark, 1, 5, op_type=None).where(F.col("op_type").isNull()).count() == 5
+
+
+def test_command_line_load(spark, scratch, capsys):
+    from rangeloom.__main__ import main
+
+    first = main(["--location", f"{scratch}/cli", "--rows", "25", "--create"], spark)
+    second = main(["--location", f"{scratch}/cli", "--rows", "5", "--op-type", "2"], spark)
+    assert (first["start_id"], first["tallies"]) == (1, True)
+    assert (second["start_id"], second["rows_after"], second["tallies"]) == (26, 30, True)
+    assert '"tallies": true' in capsys.readouterr().out
