@@ -11,7 +11,7 @@ the ID's bucket, then on the interval (see
 checking their size at run time, or fall back to a sort-merge join whose
 keys split a hot load time. Most rows match one run; only rows inside ID
 intervals that several runs of one load share are regrouped, by row, to
-combine their verdicts.
+combine their findings.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def _run_intervals(runs: DataFrame) -> DataFrame:
     return r.withColumn("_shared", shared).drop("run_id")
 
 
-def rule_verdicts(df: DataFrame, runs: DataFrame) -> DataFrame:
+def rule_findings(df: DataFrame, runs: DataFrame) -> DataFrame:
     """Every stored row with ``rules``: the array of rules it breaks, in report order."""
     fixed = _broken_fixed()
     rows = df.withColumns({f"_b_{k}": v for k, v in fixed.items()})
@@ -106,22 +106,22 @@ def rule_verdicts(df: DataFrame, runs: DataFrame) -> DataFrame:
         *[F.bool_and(f"_b_{k}").alias(f"_b_{k}") for k in N_RULES],
     ).withColumn("_b_no_run", F.lit(False))
     # A row inside a shared interval appears in `single` only if it also matched no run there, which cannot happen.
-    verdicts = single.unionByName(combined.select(*keep))
+    findings = single.unionByName(combined.select(*keep))
     rules = F.filter(
         F.array(*[F.when(F.col(f"_b_{k}"), F.lit(k)) for k in RULES]),
         lambda x: x.isNotNull(),
     )
-    return verdicts.select(*LOADER_COLUMNS, rules.alias("rules"))
+    return findings.select(*LOADER_COLUMNS, rules.alias("rules"))
 
 
 def verify_rows(df: DataFrame, runs: DataFrame, out: TableRef) -> DataFrame:
     """Write every row with its broken rules to ``out``, partitioned into passing and failing rows.
 
     ``passed=false`` is the quarantine, ``passed=true`` the clean table. The
-    verdicts are computed once and written once. Returns one row per broken
+    findings are computed once and written once. Returns one row per broken
     rule per failing stored row: ``ID``, ``op_time``, ``rule``.
     """
-    verdicts = rule_verdicts(df, runs).withColumn("passed", F.size("rules") == 0)
-    write_table(verdicts, out, "errorifexists", partition_by=["passed"])
+    findings = rule_findings(df, runs).withColumn("passed", F.size("rules") == 0)
+    write_table(findings, out, "errorifexists", partition_by=["passed"])
     written = read_table(df.sparkSession, out)
     return written.where(~F.col("passed")).select("ID", "op_time", F.explode("rules").alias("rule"))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from rangeloom.operators.verify import rule_verdicts
+from rangeloom.operators.verify import rule_findings
 from rangeloom.sources.tables import read_parquet_table
 
 
@@ -52,9 +52,9 @@ def _expected(rows, runs):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_rule_verdicts_match_brute_force(spark, data_dir, folder):
+def test_rule_findings_match_brute_force(spark, data_dir, folder):
     tables = os.path.join(data_dir, folder)
     table = read_parquet_table(spark, tables, "random_data")
     runs = read_parquet_table(spark, tables, "load_runs")
-    got = sorted((tuple(r.rules) for r in rule_verdicts(table, runs).collect()))
+    got = sorted((tuple(r.rules) for r in rule_findings(table, runs).collect()))
     assert got == sorted(_expected(table.collect(), runs.collect()))
