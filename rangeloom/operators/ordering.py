@@ -85,9 +85,11 @@ def running_sum(
 
     ``order`` must make rows unique within a key, so the result is
     deterministic. No task holds more than one range partition of rows.
-    The block numbers are physical partition ids, so the blocked rows are
-    checkpointed once (to the shared checkpoint folder) and both the local
-    sums and the block totals read the same blocks.
+    The block numbers are physical partition ids. The local sums and the
+    block totals would otherwise each plan their own range exchange, with
+    separately sampled bounds, and disagree on the blocks; so the blocked
+    rows are checkpointed once (to the shared checkpoint folder) and both
+    read the same blocks.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
