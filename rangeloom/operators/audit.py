@@ -215,11 +215,12 @@ def table_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls and distinct non-null values.
 
     Rows and nulls come from one global aggregate. Distinct values are
-    counted over one unpivoted (column, value) grouping in which each value
-    is represented by two independent 64-bit hashes of its canonical form
-    (floats by value, so -0.0 equals 0.0; strings byte for byte). That
-    shuffles 20 bytes per value whatever its size; two distinct values
-    collide with probability 2**-128, so the counts are exact in practice.
+    counted over one unpivoted (column, value) grouping: numbers and
+    timestamps by their exact value (floats by value, so -0.0 equals 0.0),
+    strings byte for byte through two independent 64-bit hashes, so every
+    value shuffles as a few fixed-size fields whatever its length. Two
+    distinct strings collide with probability 2**-128, so the counts are
+    exact in practice.
     """
     cols = df.columns
     counts = df.agg(_count().alias("_rows"), *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)])
@@ -239,13 +240,19 @@ def table_profile(df: DataFrame) -> DataFrame:
     ).select("_s.*")
     values = []
     for i, c in enumerate(cols):
-        v = _canonical(df.schema[c].dataType, c)
-        values.append(
-            F.when(
-                v.isNotNull(),
-                F.struct(F.lit(i).alias("_c"), F.xxhash64(F.lit(i), v).alias("_h1"), F.xxhash64(v, F.lit(i)).alias("_h2")),
-            )
-        )
+        dtype = df.schema[c].dataType
+        col = F.col(c)
+        if isinstance(dtype, T.StringType):
+            # Strings by two 64-bit hashes of their bytes; everything else by its exact value.
+            value = F.struct(F.lit(None).cast("double").alias("_x"), F.xxhash64(col).alias("_h1"), F.xxhash64(col, F.lit(i)).alias("_h2"))
+        elif isinstance(dtype, (T.FloatType, T.DoubleType)):
+            value = F.struct(_canonical(dtype, c).alias("_x"), F.lit(None).cast("long").alias("_h1"), F.lit(None).cast("long").alias("_h2"))
+        else:
+            # Integers, dates and timestamps as exact 64-bit numbers.
+            exact = _canonical(dtype, c)
+            exact = F.unix_date(col).cast("long") if isinstance(dtype, T.DateType) else exact.cast("long")
+            value = F.struct(F.lit(None).cast("double").alias("_x"), exact.alias("_h1"), F.lit(None).cast("long").alias("_h2"))
+        values.append(F.when(col.isNotNull(), F.struct(F.lit(i).alias("_c"), value.alias("_v"))))
     exploded = df.select(F.explode(F.array(*values)).alias("_s")).where(F.col("_s").isNotNull()).select("_s.*")
     distinct = exploded.distinct().groupBy("_c").agg(_count().alias("distinct_values"))
     names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_c int, column_name string")
@@ -262,10 +269,13 @@ def table_profile(df: DataFrame) -> DataFrame:
 
 
 def _canonical(dtype: T.DataType, c: str) -> Column:
+    """A non-string value as a number that identifies it exactly (floats by value, timestamps by microsecond)."""
     col = F.col(c)
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         # Adding 0.0 turns -0.0 into 0.0, so floats compare by value.
         return col.cast("double") + F.lit(0.0)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(col)
     return col
 
 
