@@ -242,8 +242,9 @@ def table_profile(df: DataFrame) -> DataFrame:
     for i, c in enumerate(cols):
         dtype = df.schema[c].dataType
         col = F.col(c)
-        if isinstance(dtype, T.StringType):
-            # Strings by two 64-bit hashes of their bytes; everything else by its exact value.
+        exact_types = (T.IntegralType, T.BooleanType, T.TimestampType, T.DateType, T.FloatType, T.DoubleType)
+        if not isinstance(dtype, exact_types):
+            # Strings (and any other type) by two 64-bit hashes of their bytes; numbers and times by exact value.
             value = F.struct(F.lit(None).cast("double").alias("_x"), F.xxhash64(col).alias("_h1"), F.xxhash64(col, F.lit(i)).alias("_h2"))
         elif isinstance(dtype, (T.FloatType, T.DoubleType)):
             value = F.struct(_canonical(dtype, c).alias("_x"), F.lit(None).cast("long").alias("_h1"), F.lit(None).cast("long").alias("_h2"))
