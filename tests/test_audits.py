@@ -58,3 +58,17 @@ def test_first_writer_breaks_ties_by_string_then_number(spark):
     ]
     got = {r.ID: (r.RANDOM_STRING, r.RANDOMISED) for r in audit.first_writer_rows(_table(spark, rows)).collect()}
     assert got == {1: ("a", 9.0), 2: ("a", 4.0)}
+
+
+def test_profile_counts_distinct_values_by_type(spark):
+    from decimal import Decimal
+
+    # Made-up values: big integers that doubles cannot tell apart, signed zeros, decimals, booleans and nulls.
+    rows = [
+        (Decimal("1.50"), True, 9007199254740993, "a", 0.0),
+        (Decimal("1.25"), True, 9007199254740992, None, -0.0),
+        (Decimal("1.50"), None, 9007199254740993, "a", 0.0),
+    ]
+    df = spark.createDataFrame(rows, "d decimal(5,2), b boolean, big long, s string, z double")
+    got = sorted(tuple(r) for r in audit.table_profile(df).collect())
+    assert got == [("b", 3, 1, 1), ("big", 3, 0, 2), ("d", 3, 0, 2), ("s", 3, 1, 1), ("z", 3, 0, 1)]
