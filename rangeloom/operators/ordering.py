@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rangeloom.sources.scratch import scratch_root
+
 
 def with_next_value(
     df: DataFrame,
@@ -65,12 +67,8 @@ def with_next_value(
 
 def use_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at the session's ``spark.checkpoint.dir`` when it has no folder yet."""
-    if spark.sparkContext.getCheckpointDir():
-        return
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(folder)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_root(spark))
 
 
 def running_sum(
