@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -71,13 +72,21 @@ def fit(
     both classes, the bias alone gives the smoothed share of toxic texts.
     """
     y = np.array(labels, float)
-    sets = [words(t) for t in texts]
     total = len(y)
     bias = float(np.log((y.sum() + 0.5) / (total - y.sum() + 0.5)))
     if not 0 < y.sum() < total:
         return bias, {}
+    # Most words are rare. Texts are first counted by hashed word; these counts can mix words and so be too
+    # high, but a word is in fewer than ``min_docs`` texts if its hash is.
+    slots = np.zeros(1 << 22, np.int32)
+    for text in texts:
+        own = words(text)
+        hashed = np.fromiter(map(hash, own), np.int64, len(own)) & (len(slots) - 1)
+        np.add.at(slots, hashed, 1)
+    often = slots >= min_docs
+    common = [{sys.intern(w) for w in words(text) if often[hash(w) & (len(slots) - 1)]} for text in texts]
     seen, toxic = Counter(), Counter()
-    for own, label in zip(sets, labels):
+    for own, label in zip(common, labels):
         seen.update(own)
         if label:
             toxic.update(own)
@@ -95,7 +104,7 @@ def fit(
         at = np.array(found, np.int64).reshape(-1, 2)
         return at[:, 0], at[:, 1]
 
-    rows, cols = matrix(sets)
+    rows, cols = matrix(common)
     pairs = [p for t in texts for p in counterfactuals(t)]
     before, after = matrix([p[0] for p in pairs]), matrix([p[1] for p in pairs])
     size = len(vocabulary)
