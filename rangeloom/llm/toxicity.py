@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rangeloom.llm.samples import fold, labelled_sample
 
 WORD = re.compile(r"[^\W\d_]+")
-STEMS = (4, 5)
+STEM = 4
 SENTENCE = re.compile(r"(?<=[.!?])\s+|\n")
 
 # Names of groups that may replace each other in a sentence.
@@ -47,13 +47,15 @@ def words(text: str | None) -> set[str]:
     inflected forms that no labelled text holds.
     """
     own = set(WORD.findall((text or "").lower()))
-    return own | {w[:size] + "-" for size in STEMS for w in own if len(w) >= size}
+    return own | {w[:STEM] + "-" for w in own if len(w) >= STEM}
 
 
 def counterfactuals(text: str) -> list[tuple[set[str], set[str]]]:
     """Word sets of each sentence that names a group, before and after the name is swapped."""
     swaps = {term: group for group in IDENTITY_TERMS for term in group}
     pairs = []
+    if swaps.keys().isdisjoint(WORD.findall(text.lower())):
+        return pairs
     for sentence in SENTENCE.split(text):
         own = words(sentence)
         for term in sorted(own & swaps.keys()):
