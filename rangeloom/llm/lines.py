@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rangeloom.llm.tables import join_by_text, spare_name, stored, text_key
@@ -102,10 +102,10 @@ def _variants(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _near_repeats(likely: DataFrame) -> DataFrame:
     """The ``line_key`` of every line in ``likely`` that one with a smaller ``first`` is within one edit of."""
     place = likely.schema["first"].dataType.simpleString()
-    keyed = stored(
-        likely.select("line_key", "line", "first").mapInArrow(_variants, f"line_key binary, first {place}, variant long, at int"),
-        "line-variants",
-    )
+    emitted = likely.select("line_key", "line", "first").mapInArrow(_variants, f"line_key binary, first {place}, variant long, at int")
+    # Few variants meet another one; the rest leave after a single shuffle.
+    met = emitted.withColumn("n", F.count("*").over(Window.partitionBy("variant"))).where("n > 1").drop("n")
+    keyed = stored(met, "line-variants")
     # Lines that agree without their character at the same place differ in that character only, so the
     # earliest of them stands for all. A whole line is one character shorter than those it is a variant of.
     earliest = F.min_by("line_key", "first").alias("partner")
