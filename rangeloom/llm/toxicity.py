@@ -13,6 +13,7 @@ import math
 import re
 import sys
 from collections import Counter
+from collections.abc import Collection
 
 import numpy as np
 import pandas as pd
@@ -86,7 +87,7 @@ def fit(
         hashed = np.fromiter(map(hash, own), np.int64, len(own)) & (len(slots) - 1)
         np.add.at(slots, hashed, 1)
     often = slots >= min_docs
-    common = [{sys.intern(w) for w in words(text) if often[hash(w) & (len(slots) - 1)]} for text in texts]
+    common = [[sys.intern(w) for w in words(text) if often[hash(w) & (len(slots) - 1)]] for text in texts]
     seen, toxic = Counter(), Counter()
     for own, label in zip(common, labels):
         seen.update(own)
@@ -101,10 +102,9 @@ def fit(
     )
     column = {w: i for i, w in enumerate(vocabulary)}
 
-    def matrix(rows: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        found = [(i, column[w]) for i, own in enumerate(rows) for w in sorted(own & column.keys())]
-        at = np.array(found, np.int64).reshape(-1, 2)
-        return at[:, 0], at[:, 1]
+    def matrix(rows: list[Collection[str]]) -> tuple[np.ndarray, np.ndarray]:
+        known = [np.fromiter(sorted(column[w] for w in own if w in column), np.int64) for own in rows]
+        return np.repeat(np.arange(len(rows)), [len(k) for k in known]), np.concatenate([np.zeros(0, np.int64), *known])
 
     rows, cols = matrix(common)
     pairs = [p for t in texts for p in counterfactuals(t)]
