@@ -19,7 +19,8 @@ TAG_RANDOM_STRING = 2
 TAG_PAD = 3
 
 # Longest string built as one unrolled expression; longer strings are built
-# from 64-letter chunks through a higher-order function.
+# from 64-letter chunks through a higher-order function. Both give a position
+# the same letter.
 _UNROLLED_LETTERS = 64
 
 
@@ -27,20 +28,9 @@ def _lit_long(value: int) -> Column:
     return F.lit(int(value)).cast("long")
 
 
-def _mix64(x: int) -> int:
-    """A 64-bit finaliser (splitmix64) used to turn ``(seed, tag)`` into one signed constant on the driver."""
-    x = (x + 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
-    x = ((x ^ (x >> 30)) * 0xBF58476D1CE4E5B9) & 0xFFFFFFFFFFFFFFFF
-    x = ((x ^ (x >> 27)) * 0x94D049BB133111EB) & 0xFFFFFFFFFFFFFFFF
-    x ^= x >> 31
-    return x - (1 << 64) if x >= 1 << 63 else x
-
-
 def stream_key(seed: int | Column, tag: int) -> Column:
-    """A 64-bit constant naming one random stream ``(seed, tag)``; a column when the seed is per row."""
-    if isinstance(seed, Column):
-        return F.xxhash64(seed.cast("long"), _lit_long(tag))
-    return F.lit(_mix64(_mix64(int(seed)) ^ int(tag))).cast("long")
+    """A 64-bit value naming one random stream ``(seed, tag)``, the same for a seed given as a number or as a column."""
+    return F.xxhash64(seed.cast("long") if isinstance(seed, Column) else _lit_long(seed), _lit_long(tag))
 
 
 def keyed_hash(seed: int | Column, tag: int, *keys: Column | str) -> Column:
@@ -89,15 +79,15 @@ def scattered(key: Column | str, n: int | Column) -> Column:
     return F.abs(as_key(key) - F.pmod(F.lit(1).cast("long"), size)).cast("float")
 
 
-def randomised(key: Column | str, n: int | Column, seed: int = 42) -> Column:
+def randomised(key: Column | str, n: int | Column, seed: int | Column = 42) -> Column:
     """Repeatable whole number in ``[0, n - 1]`` stored as FLOAT.
 
     A uniform draw from ``[0, n]`` folds ``n`` onto 0, so 0 has probability
-    ``2 / (n + 1)`` and every other value ``1 / (n + 1)``.
+    ``2 / (n + 1)`` and every other value ``1 / (n + 1)``. A null key gives null.
     """
     size = _size(n, "randomised", positive=True)
     draw = F.pmod(keyed_hash63(seed, TAG_RANDOMISED, as_key(key)), size + F.lit(1))
-    return (draw % size).cast("float")
+    return F.when(as_key(key).isNotNull(), (draw % size).cast("float"))
 
 
 def _letter_indexes(key: Column, seed: int | Column, count: int, block: Column | None) -> list[Column]:
@@ -109,7 +99,7 @@ def _letter_indexes(key: Column, seed: int | Column, count: int, block: Column |
     draws = []
     mixed = key.bitwiseXOR(stream_key(seed, TAG_RANDOM_STRING))
     for h in range((count + 1) // 2):
-        position = _lit_long(h) if block is None else block * F.lit(64) + F.lit(h)
+        position = _lit_long(h) if block is None else block * F.lit(_UNROLLED_LETTERS // 2) + F.lit(h)
         hashed = F.xxhash64(mixed, position)
         halves = [hashed.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(hashed, 32)]
         for half in halves[: count - 2 * h]:
@@ -151,26 +141,30 @@ def _letters_from_indexes(indexes: list[Column]) -> Column:
     return F.substr(encoded, F.lit(1), F.lit(count))
 
 
-def random_string(key: Column | str, length: int = 50, seed: int = 42) -> Column:
-    """``length`` letters drawn uniformly from ``a-z`` and ``A-Z``, repeatable per key and position."""
+def random_string(key: Column | str, length: int = 50, seed: int | Column = 42) -> Column:
+    """``length`` letters drawn uniformly from ``a-z`` and ``A-Z``.
+
+    A letter depends on the seed, the key and its position only, so a longer
+    string begins with the shorter one. A null key gives null.
+    """
     if length < 0:
         raise ValueError("random string length must not be negative")
     if length == 0:
         return F.lit("")
     k = as_key(key)
     if length <= _UNROLLED_LETTERS:
-        return _letters_from_indexes(_letter_indexes(k, seed, length, None))
+        return F.when(k.isNotNull(), _letters_from_indexes(_letter_indexes(k, seed, length, None)))
     chunks = (length + _UNROLLED_LETTERS - 1) // _UNROLLED_LETTERS
     built = F.array_join(
         F.transform(
             F.sequence(F.lit(0), F.lit(chunks - 1)),
             lambda c: _letters_from_indexes(
-                _letter_indexes(k, seed, _UNROLLED_LETTERS, c.cast("long") + F.lit(1))
+                _letter_indexes(k, seed, _UNROLLED_LETTERS, c.cast("long"))
             ),
         ),
         "",
     )
-    return F.substr(built, F.lit(1), F.lit(length))
+    return F.when(k.isNotNull(), F.substr(built, F.lit(1), F.lit(length)))
 
 
 def padded_id(key: Column | str, chars: str = " ", width: int = 50, seed: int = 42) -> Column:

@@ -78,13 +78,9 @@ def running_sum(
     value: Column | str,
     out: str = "running_sum",
     partitions: int | None = None,
-    small: bool = False,
 ) -> DataFrame:
     """Add ``out``: the inclusive running sum of ``value`` per ``keys`` in ``order``.
 
-    ``small`` declares that the caller has bounded the input's size (for
-    example by counting it); the sum is then one plain window per key.
-
     ``order`` must make rows unique within a key, so the result is
     deterministic. No task holds more than one range partition of rows.
     The block numbers are physical partition ids. The local sums and the
@@ -97,11 +93,6 @@ def running_sum(
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     val = F.col(value) if isinstance(value, str) else value
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if small:
-        # The caller has checked that the input is small: one window per key is bounded by that size.
-        return df.withColumn(
-            out, F.sum(val).over(Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0))
-        )
     use_checkpoint_dir(spark)
     blocked = (
         df.withColumn("_value", val)

@@ -117,13 +117,12 @@ def duration_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def overlapping_runs(runs: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Pairs of runs on the same target whose spans ``[started_at, finished_at]`` share an instant.
 
-    Finished runs are matched through fixed time buckets: a run is listed
+    Runs are matched through fixed time buckets: a run is listed
     in every bucket its span touches, pairs meet in a shared bucket, and a
     pair is kept only in the bucket holding the later of the two starts, so
     each pair appears once and only runs near each other in time are
-    compared. Runs without an end overlap every run that ends at or after
-    their start (or has no end either); they are matched per target on that
-    condition alone.
+    compared. A run without an end lasts until the latest time in the table. A
+    span that ends before it starts holds no instant and overlaps nothing.
     """
     r = distinct_runs(runs).select(
         "run_id",
@@ -133,13 +132,14 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         F.unix_micros("finished_at").alias("_e"),
     )
     width = bucket_seconds * 1_000_000
-    closed = r.where(F.col("_e").isNotNull() & (F.col("_e") >= F.col("_s")))
-    spread = closed.withColumn(
+    latest = r.agg(F.max(F.greatest("_s", "_e"))).first()[0]
+    r = r.withColumn("_e", F.coalesce("_e", F.lit(latest).cast("long")))
+    spread = r.where(F.col("_e") >= F.col("_s")).withColumn(
         "_bucket", F.explode(F.sequence(F.floor(F.col("_s") / width), F.floor(F.col("_e") / width)))
     )
     a = spread.alias("a")
     b = spread.alias("b")
-    closed_pairs = a.join(
+    return a.join(
         b,
         (F.col("a.target_table") == F.col("b.target_table"))
         & (F.col("a._bucket") == F.col("b._bucket"))
@@ -153,56 +153,39 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         F.col("a.target_table").alias("target_table"),
         _same_start(F.col("a.start_id"), F.col("b.start_id")),
     )
-    open_runs = r.where(F.col("_e").isNull()).alias("o")
-    # A span that ends before it starts holds no instant and overlaps nothing.
-    other = r.where(F.col("_e").isNull() | (F.col("_e") >= F.col("_s"))).alias("x")
-    open_pairs = open_runs.join(
-        other,
-        (F.col("o.target_table") == F.col("x.target_table"))
-        & (F.col("o.run_id") != F.col("x.run_id"))
-        & (F.col("x._e").isNull() | (F.col("x._e") >= F.col("o._s"))),
-    ).select(
-        F.least(F.col("o.run_id"), F.col("x.run_id")).alias("run_a"),
-        F.greatest(F.col("o.run_id"), F.col("x.run_id")).alias("run_b"),
-        F.col("o.target_table").alias("target_table"),
-        _same_start(F.col("o.start_id"), F.col("x.start_id")),
-    )
-    # Two open runs find each other twice; distinct keeps one.
-    return closed_pairs.unionByName(open_pairs).distinct()
 
 
 def _same_start(a: Column, b: Column) -> Column:
     return F.coalesce(a == b, F.lit(False)).alias("same_start_id")
 
 
-def load_spans(runs: DataFrame) -> DataFrame:
-    """Per load time of successful runs: how many runs stamped it and the span they ran in (open if one never ended)."""
-    ok = successful_runs(runs).where(F.col("op_time").isNotNull())
-    return ok.groupBy("op_time").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.min("started_at").alias("_from"),
-        F.when(F.count(F.lit(1)) == F.count("finished_at"), F.max("finished_at")).alias("_to"),
-    )
-
-
 def duplicate_id_causes(table: DataFrame, runs: DataFrame) -> DataFrame:
     """Why pairs of loads share IDs: their runs overlapped in time, ran one after the other, or are unknown.
 
-    Builds on :func:`rangeloom.operators.audit.overlapping_loads` and joins
-    each load of a pair to the span of the successful runs that stamped it.
-    ``concurrent`` means the spans share an instant, so the runs could read
-    the same table state; ``sequential`` means one finished before the
-    other started (a rerun or retried write reused IDs); ``no_run`` means a
-    load has no successful run report.
+    ``concurrent`` means that a run of one load overlapped a run of the other,
+    so both could read the same table state; ``sequential`` means that none did
+    (a rerun or retried write reused IDs); ``no_run`` means that a load has no
+    successful run report.
     """
-    spans = load_spans(runs)
-    a = spans.select(F.col("op_time").alias("load_a"), F.col("runs").alias("runs_a"), F.col("_from").alias("_fa"), F.col("_to").alias("_ta"))
-    b = spans.select(F.col("op_time").alias("load_b"), F.col("runs").alias("runs_b"), F.col("_from").alias("_fb"), F.col("_to").alias("_tb"))
-    pairs = overlapping_loads(table).join(a, "load_a", "left").join(b, "load_b", "left")
-    overlap = (F.col("_ta").isNull() | (F.col("_fb") <= F.col("_ta"))) & (F.col("_tb").isNull() | (F.col("_fa") <= F.col("_tb")))
+    ok = successful_runs(runs).where(F.col("op_time").isNotNull())
+    counts = ok.groupBy("op_time").agg(F.count(F.lit(1)).alias("runs"))
+    stamped = ok.select("run_id", "op_time")
+    together = (
+        overlapping_runs(ok)
+        .join(stamped.withColumnsRenamed({"run_id": "run_a", "op_time": "_a"}), "run_a")
+        .join(stamped.withColumnsRenamed({"run_id": "run_b", "op_time": "_b"}), "run_b")
+        .select(F.least("_a", "_b").alias("load_a"), F.greatest("_a", "_b").alias("load_b"), F.lit(True).alias("_together"))
+        .distinct()
+    )
+    pairs = (
+        overlapping_loads(table)
+        .join(counts.withColumnsRenamed({"op_time": "load_a", "runs": "runs_a"}), "load_a", "left")
+        .join(counts.withColumnsRenamed({"op_time": "load_b", "runs": "runs_b"}), "load_b", "left")
+        .join(together, ["load_a", "load_b"], "left")
+    )
     cause = (
         F.when(F.col("runs_a").isNull() | F.col("runs_b").isNull(), F.lit("no_run"))
-        .when(overlap, F.lit("concurrent"))
+        .when(F.col("_together"), F.lit("concurrent"))
         .otherwise(F.lit("sequential"))
     )
     return pairs.select(
@@ -275,11 +258,14 @@ WITH p AS (SELECT DISTINCT op_time, ID FROM random_data WHERE ID IS NOT NULL),
 pairs AS (SELECT a.op_time AS load_a, b.op_time AS load_b, count(*) AS shared_ids
           FROM p a JOIN p b ON a.ID = b.ID AND a.op_time < b.op_time GROUP BY 1, 2),
 r AS (SELECT DISTINCT ON (run_id) * FROM load_runs WHERE exit_code = 0 AND op_time IS NOT NULL),
-s AS (SELECT op_time, count(*) AS runs, min(started_at) AS f,
-             CASE WHEN count(*) = count(finished_at) THEN max(finished_at) END AS t FROM r GROUP BY op_time)
-SELECT load_a, load_b, shared_ids, coalesce(sa.runs, 0) AS runs_a, coalesce(sb.runs, 0) AS runs_b,
+s AS (SELECT op_time, count(*) AS runs FROM r GROUP BY op_time),
+c AS (SELECT DISTINCT a.op_time AS load_a, b.op_time AS load_b
+      FROM r a JOIN r b ON a.op_time < b.op_time AND a.target_table = b.target_table
+       AND (a.finished_at IS NULL OR (a.finished_at >= a.started_at AND b.started_at <= a.finished_at))
+       AND (b.finished_at IS NULL OR (b.finished_at >= b.started_at AND a.started_at <= b.finished_at)))
+SELECT pairs.load_a, pairs.load_b, shared_ids, coalesce(sa.runs, 0) AS runs_a, coalesce(sb.runs, 0) AS runs_b,
        CASE WHEN sa.runs IS NULL OR sb.runs IS NULL THEN 'no_run'
-            WHEN (sa.t IS NULL OR sb.f <= sa.t) AND (sb.t IS NULL OR sa.f <= sb.t) THEN 'concurrent'
-            ELSE 'sequential' END AS cause
-FROM pairs LEFT JOIN s sa ON sa.op_time = load_a LEFT JOIN s sb ON sb.op_time = load_b
+            WHEN c.load_a IS NOT NULL THEN 'concurrent' ELSE 'sequential' END AS cause
+FROM pairs LEFT JOIN s sa ON sa.op_time = pairs.load_a LEFT JOIN s sb ON sb.op_time = pairs.load_b
+LEFT JOIN c ON c.load_a = pairs.load_a AND c.load_b = pairs.load_b
 """

@@ -30,7 +30,7 @@ RULES = ["no_run", "clustered", "scattered", "randomised", "random_string", "sma
 N_RULES = ["clustered", "scattered", "randomised"]
 
 # What a valid generated string looks like: exactly 50 ASCII letters.
-RANDOM_STRING_PATTERN = r"^[A-Za-z]{50}$"
+RANDOM_STRING_PATTERN = r"\A[A-Za-z]{50}\z"
 PADDING_VALUE = "x" * 50
 
 

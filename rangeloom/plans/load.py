@@ -111,7 +111,7 @@ def incremental_load(
         end_id=start + n,
         rows_written=written,
         rows_after=rows_after,
-        tallies=rows_after - state.rows - n == 0,
+        tallies=reconcile_counts(state.rows, rows_after, n),
     )
 
 

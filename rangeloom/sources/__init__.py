@@ -10,7 +10,6 @@ from rangeloom.sources.tables import (
     read_parquet_table,
     read_table,
     sql_over_view,
-    table_exists,
     write_table,
 )
 
@@ -25,6 +24,5 @@ __all__ = [
     "read_table",
     "scratch_root",
     "sql_over_view",
-    "table_exists",
     "write_table",
 ]

@@ -95,15 +95,6 @@ def read_table(
     return spark.createDataFrame([], schema or LOADER_SCHEMA)
 
 
-def table_exists(spark: SparkSession, ref: TableRef) -> bool:
-    """Whether the table can be resolved (its location exists and has a schema)."""
-    try:
-        read_table(spark, ref)
-        return True
-    except MissingTableError:
-        return False
-
-
 def write_table(df: DataFrame, ref: TableRef, mode: str = "append", partition_by: list[str] | None = None) -> None:
     """Write ``df`` to the table under a save mode (any letter case).
 
