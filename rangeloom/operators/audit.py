@@ -13,6 +13,8 @@ A load is the set of rows sharing one ``op_time``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,70 +216,17 @@ def first_writer_rows(df: DataFrame) -> DataFrame:
 def table_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls and distinct non-null values.
 
-    Rows and nulls come from one global aggregate. Distinct values are
-    counted over one unpivoted (column, value) grouping: numbers and
-    timestamps by their exact value (floats by value, so -0.0 equals 0.0),
-    strings byte for byte through two independent 64-bit hashes, so every
-    value shuffles as a few fixed-size fields whatever its length. Two
-    distinct strings collide with probability 2**-128, so the counts are
-    exact in practice.
+    Each column is counted on its own, so a columnar source reads only that
+    column. Values are grouped as they are: floats by value (-0.0 equals 0.0),
+    strings byte for byte.
     """
-    cols = df.columns
-    counts = df.agg(_count().alias("_rows"), *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(cols)])
-    counts_long = counts.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col("_rows").alias("rows"),
-                        (F.col("_rows") - F.col(f"_nn{i}")).alias("nulls"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("_s")
-    ).select("_s.*")
-    values = []
-    for i, c in enumerate(cols):
-        dtype = df.schema[c].dataType
-        col = F.col(c)
-        exact_types = (T.IntegralType, T.BooleanType, T.TimestampType, T.DateType, T.FloatType, T.DoubleType)
-        if not isinstance(dtype, exact_types):
-            # Strings (and any other type) by two 64-bit hashes of their bytes; numbers and times by exact value.
-            value = F.struct(F.lit(None).cast("double").alias("_x"), F.xxhash64(col).alias("_h1"), F.xxhash64(col, F.lit(i)).alias("_h2"))
-        elif isinstance(dtype, (T.FloatType, T.DoubleType)):
-            value = F.struct(_canonical(dtype, c).alias("_x"), F.lit(None).cast("long").alias("_h1"), F.lit(None).cast("long").alias("_h2"))
-        else:
-            # Integers, dates and timestamps as exact 64-bit numbers.
-            exact = _canonical(dtype, c)
-            exact = F.unix_date(col).cast("long") if isinstance(dtype, T.DateType) else exact.cast("long")
-            value = F.struct(F.lit(None).cast("double").alias("_x"), exact.alias("_h1"), F.lit(None).cast("long").alias("_h2"))
-        values.append(F.when(col.isNotNull(), F.struct(F.lit(i).alias("_c"), value.alias("_v"))))
-    exploded = df.select(F.explode(F.array(*values)).alias("_s")).where(F.col("_s").isNotNull()).select("_s.*")
-    distinct = exploded.distinct().groupBy("_c").agg(_count().alias("distinct_values"))
-    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_c int, column_name string")
-    return (
-        counts_long.join(names, "column_name")
-        .join(distinct, "_c", "left")
-        .select(
-            "column_name",
-            "rows",
-            "nulls",
-            F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+    profiles = []
+    for c in df.columns:
+        counts = df.agg(_count().alias("rows"), F.count(F.col(c)).alias("_set"), F.count_distinct(F.col(c)).alias("distinct_values"))
+        profiles.append(
+            counts.select(F.lit(c).alias("column_name"), "rows", (F.col("rows") - F.col("_set")).alias("nulls"), "distinct_values")
         )
-    )
-
-
-def _canonical(dtype: T.DataType, c: str) -> Column:
-    """A non-string value as a number that identifies it exactly (floats by value, timestamps by microsecond)."""
-    col = F.col(c)
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        # Adding 0.0 turns -0.0 into 0.0, so floats compare by value.
-        return col.cast("double") + F.lit(0.0)
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(col)
-    return col
+    return reduce(DataFrame.union, profiles)
 
 
 def schema_rows(schema: T.StructType) -> list[tuple[str, str | None, str | None, bool]]:
