@@ -18,8 +18,8 @@ def _commits(out: str) -> str:
     return f"{out.rstrip('/')}/_commits"
 
 
-def _snapshot_writer(path: str):
-    """Append each micro-batch's complete counts as a new snapshot, then its commit marker."""
+def _append_batch(path: str):
+    """Append each micro-batch's rows with their ``batch_id``, then its commit marker."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = new_attempt()
@@ -50,7 +50,7 @@ def start_rows_per_day(
     )
     return (
         per_load.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(out))
+        .foreachBatch(_append_batch(out))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(every))
         .start()
@@ -82,24 +82,36 @@ def start_hourly_request_counts(
 ) -> StreamingQuery:
     """Count distinct requests per hour of ``requested_at`` as they arrive.
 
-    Requests whose ``requested_at`` falls behind the event-time watermark
-    (the latest ``requested_at`` seen minus ``lateness``) are dropped, and an
-    hour's count is emitted once the watermark passes its end. Resubmitted
-    copies are dropped within the watermark.
+    A request is dropped if its hour ended ``lateness`` or more before the end
+    of the latest hour seen in earlier micro-batches.
+    Resubmitted copies count once; requests without a time have no hour. Every
+    micro-batch appends what it adds to each hour, so the latest hours are in
+    :func:`hourly_request_counts` as soon as their requests arrive.
     """
     reqs = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    counts = (
-        reqs.withWatermark("requested_at", lateness)
+    fresh = (
+        reqs.select("request_id", F.window("requested_at", "1 hour").alias("hour"))
+        .select("request_id", F.col("hour.start").alias("hour_start"), F.col("hour.end").alias("hour_end"))
+        .withWatermark("hour_end", lateness)
         .dropDuplicatesWithinWatermark(["request_id"])
-        .groupBy(F.window("requested_at", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "requests")
     )
+    append = _append_batch(out)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        append(batch.groupBy("hour_start", "hour_end").agg(F.count(F.lit(1)).alias("requests")), batch_id)
+
     return (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
+        fresh.writeStream.outputMode("append")
+        .foreachBatch(count_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(every))
         .start()
     )
+
+
+def hourly_request_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per hour: ``hour_start``, ``hour_end`` and the requests counted so far."""
+    added = read_committed(spark, out, _commits(out), ["batch_id"])
+    if added is None:
+        return spark.createDataFrame([], "hour_start timestamp, hour_end timestamp, requests bigint")
+    return added.groupBy("hour_start", "hour_end").agg(F.sum("requests").alias("requests"))

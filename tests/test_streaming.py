@@ -67,7 +67,24 @@ def test_hourly_counts_never_exceed_distinct_requests(spark, data_dir, scratch):
     reqs = read_parquet_table(spark, tables, "load_requests").select(*REQUEST_COLUMNS)
     _land(reqs, "received_at", f"{scratch}/reqs")
     counts.start_hourly_request_counts(spark, f"{scratch}/reqs", f"{scratch}/hours", f"{scratch}/ck").awaitTermination()
-    got = {r.hour_start: r.requests for r in spark.read.parquet(f"{scratch}/hours").collect()}
+    got = {r.hour_start: r.requests for r in counts.hourly_request_counts(spark, f"{scratch}/hours").collect()}
     hour = F.date_trunc("hour", "requested_at")
     full = {r.h: r.n for r in reqs.groupBy(hour.alias("h")).agg(F.count_distinct("request_id").alias("n")).collect()}
     assert got and all(0 < v <= full[k] for k, v in got.items())
+    assert max(full) in got
+
+
+def test_hourly_counts_drop_requests_whose_hour_has_passed(spark, scratch):
+    # Made-up requests (id, time), one file per micro-batch.
+    arrivals = [
+        [(1, "10:05"), (1, "10:05"), (2, "13:30")],
+        [(2, "13:30"), (3, "13:40")],
+        [(4, "10:20"), (5, "12:10"), (6, "15:30")],  # 10:20 is too late, 12:10 is not
+    ]
+    for rows in arrivals:
+        df = spark.createDataFrame([(i, f"2026-03-01 {t}:00") for i, t in rows], "request_id long, at string")
+        df = df.select("request_id", F.to_timestamp("at").alias("requested_at"))
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/reqs")
+    counts.start_hourly_request_counts(spark, f"{scratch}/reqs", f"{scratch}/hours", f"{scratch}/ck").awaitTermination()
+    got = {r.hour_start.hour: r.requests for r in counts.hourly_request_counts(spark, f"{scratch}/hours").collect()}
+    assert got == {10: 1, 12: 1, 13: 2, 15: 1}
