@@ -87,7 +87,9 @@ def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 2e-4,
     for _ in range(max_steps):
         # Dividing by a domain's share lets small and large domains converge alike.
         slope = sum((F.col(f"p{i}") * (gaps[i] / share[i]) for i in n if share[i] > 0), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - (slope + pull * (rate - 1.0)) / (1 + pull))
+        # The step along the slope and the pull to 1, arranged so that the last rate occurs once: the expression
+        # then grows by one term a step instead of doubling.
+        rate = F.greatest(F.lit(0.0), (rate - slope + pull) / (1 + pull))
         now = members.agg(*(F.sum(rate * F.col("tokens") * F.col(f"p{i}")).alias(f"m{i}") for i in n)).first()
         new = [now[f"m{i}"] / start["all"] - want for i, want in enumerate(targets)]
         change = max(abs(a - b) for a, b in zip(new, gaps))

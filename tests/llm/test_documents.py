@@ -158,6 +158,14 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mixing_rates(rows.withColumn("lang", F.lit(None).cast("string"))).where("rate <> 1").count() == 0
 
 
+def test_rates_stay_small_expressions_over_many_steps(spark):
+    members = spark.createDataFrame([(100, 0.9, 0.1), (300, 0.2, 0.8), (50, 0.5, 0.5)], "tokens long, p0 double, p1 double")
+    rate = mixing.fit_rates(members, [0.6, 0.4], tolerance=0.0, max_steps=40)
+    rated = members.select((F.col("tokens") * rate * F.col("p0")).alias("a"), (F.col("tokens") * rate * F.col("p1")).alias("b"))
+    a, b = rated.agg(F.sum("a"), F.sum("b")).first()
+    assert abs(a / 450 - 0.6) < 0.01 and abs(b / 450 - 0.4) < 0.01
+
+
 def test_empty_and_null_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert pseudonyms.pseudonymise(empty, "key").count() == 0
