@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeloom.functions import generators as G
 from rangeloom.operators import audit, requests, runs, state, verify
 from rangeloom.operators.batch import generate_batch, id_range, stamp, typed_batch, with_generated_columns
-from rangeloom.plans import batches, load
+from rangeloom.plans import batches, load, recovery
 from rangeloom.sources.scratch import new_location
 from rangeloom.sources.tables import TableRef, parquet_table, read_parquet_table, read_table, sql_over_view, write_table
 
@@ -290,6 +290,12 @@ def upsert_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, history).select(*runs.RUN_COLUMNS)
 
 
+def rebuild_from_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target table written anew from its run reports, as complete runs one after another would have left it."""
+    out = TableRef(new_location(spark, "rebuilt"))
+    return recovery.rebuild_from_runs(spark, _table(spark, tables_dir, "load_runs"), "test.randomData", out, SEED)
+
+
 # --- settings and requests -----------------------------------------------------------------------
 
 
