@@ -198,9 +198,12 @@ def character_counts(df: DataFrame, column: str = "RANDOM_STRING") -> DataFrame:
 def first_writer_rows(df: DataFrame) -> DataFrame:
     """One row per non-null ID: the earliest load's row; ties by smallest RANDOM_STRING, then RANDOMISED (nulls last).
 
-    The winner is the minimum of an ordered struct, an aggregate that Spark
-    combines map-side, so an ID with many copies never lands whole in one task.
+    Rows whose ID is stored once pass as they are. Of the others, the winner is
+    the minimum of an ordered struct, an aggregate that Spark combines map-side,
+    so an ID with many copies never lands whole in one task.
     """
+    rows = df.where(F.col("ID").isNotNull()).select(*LOADER_COLUMNS)
+    repeated = rows.groupBy("ID").agg(_count().alias("_copies")).where("_copies > 1").select("ID")
     order = F.struct(
         F.col("op_time").alias("_t"),
         F.col("RANDOM_STRING").isNull().alias("_s_null"),
@@ -209,8 +212,10 @@ def first_writer_rows(df: DataFrame) -> DataFrame:
         F.col("RANDOMISED").alias("_r"),
         *[F.col(c).alias(f"_c{i}") for i, c in enumerate(LOADER_COLUMNS)],
     )
-    winners = df.where(F.col("ID").isNotNull()).groupBy("ID").agg(F.min(order).alias("_w"))
-    return winners.select(*[F.col(f"_w._c{i}").alias(c) for i, c in enumerate(LOADER_COLUMNS)])
+    winners = rows.join(repeated, "ID", "left_semi").groupBy("ID").agg(F.min(order).alias("_w"))
+    return rows.join(repeated, "ID", "left_anti").unionByName(
+        winners.select(*[F.col(f"_w._c{i}").alias(c) for i, c in enumerate(LOADER_COLUMNS)])
+    )
 
 
 def table_profile(df: DataFrame) -> DataFrame:

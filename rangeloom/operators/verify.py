@@ -5,13 +5,12 @@ A row's runs are the successful runs with its ``op_time`` whose ID interval
 row's batch size ``n``. Rules that depend on ``n`` (clustered, scattered,
 randomised) are broken only if broken under every matching ``n``.
 
-The run reports are small and are joined to the rows on ``op_time`` and
-the ID's bucket, then on the interval (see
-:mod:`rangeloom.operators.intervals`), so Spark can broadcast them after
-checking their size at run time, or fall back to a sort-merge join whose
-keys split a hot load time. Most rows match one run; only rows inside ID
-intervals that several runs of one load share are regrouped, by row, to
-combine their findings.
+The runs are first cut into disjoint ID segments, each with the batch sizes of
+the runs that hold it. A row then matches one segment at most, so one join adds
+all it needs to be checked. The segments are joined on ``op_time`` and the ID's
+bucket, then on the interval (see :mod:`rangeloom.operators.intervals`), so
+Spark can broadcast them after checking their size at run time, or fall back to
+a sort-merge join whose keys split a hot load time.
 """
 
 from __future__ import annotations
@@ -22,29 +21,27 @@ from pyspark.sql import functions as F
 from rangeloom.functions import generators as G
 from rangeloom.functions.schema import LOADER_COLUMNS
 from rangeloom.operators.audit import successful_runs
-from rangeloom.operators.intervals import interval_join
+from rangeloom.operators.intervals import BUCKET_BITS, interval_join
 from rangeloom.sources.tables import TableRef, read_table, write_table
 
 # Rules in report order.
 RULES = ["no_run", "clustered", "scattered", "randomised", "random_string", "small_vc", "padding"]
-N_RULES = ["clustered", "scattered", "randomised"]
 
 # What a valid generated string looks like: exactly 50 ASCII letters.
 RANDOM_STRING_PATTERN = r"\A[A-Za-z]{50}\z"
 PADDING_VALUE = "x" * 50
 
 
-def _broken_for_n(n: Column) -> dict[str, Column]:
-    """Per n-dependent rule: broken under batch size ``n`` (broken when there is no ``n``)."""
+def _broken_for_all(sizes: Column) -> dict[str, Column]:
+    """Per n-dependent rule: broken under every batch size in ``sizes`` (broken when there is none)."""
     ident = F.col("ID")
-    expected_c = G.clustered(ident, n)
-    expected_s = G.scattered(ident, n)
     r = F.col("RANDOMISED")
-    return {
-        "clustered": ~F.coalesce(F.col("CLUSTERED") == expected_c, F.lit(False)),
-        "scattered": ~F.coalesce(F.col("SCATTERED") == expected_s, F.lit(False)),
-        "randomised": ~F.coalesce((r == F.floor(r)) & (r >= 0) & (r <= n - 1), F.lit(False)),
+    holds = {
+        "clustered": lambda n: F.col("CLUSTERED") == G.clustered(ident, n),
+        "scattered": lambda n: F.col("SCATTERED") == G.scattered(ident, n),
+        "randomised": lambda n: (r == F.floor(r)) & (r >= 0) & (r <= n - 1),
     }
+    return {rule: ~F.coalesce(F.exists(sizes, check), F.lit(False)) for rule, check in holds.items()}
 
 
 def _broken_fixed() -> dict[str, Column]:
@@ -57,61 +54,38 @@ def _broken_fixed() -> dict[str, Column]:
     }
 
 
-def _run_intervals(runs: DataFrame) -> DataFrame:
-    """Successful runs' ID intervals, marking intervals that overlap another run of the same load time."""
-    r = (
+def run_segments(runs: DataFrame) -> DataFrame:
+    """Disjoint ID ranges ``[_from, _to)`` per ``_run_time`` with the batch sizes, ``_sizes``, of the runs that hold them.
+
+    Runs are cut at the borders of ID buckets first, so neither the window nor
+    the join below ever holds more than one bucket of a load time.
+    """
+    bucket = F.col("_bucket")
+    pieces = (
         successful_runs(runs)
         .where(F.col("op_time").isNotNull() & F.col("start_id").isNotNull() & (F.col("num_rows") > 0))
-        .select(
-            F.col("op_time").alias("_run_time"),
-            F.col("start_id").alias("_start"),
-            (F.col("start_id") + F.col("num_rows")).alias("_end"),
-            F.col("num_rows").alias("_n"),
-            "run_id",
-        )
+        .select(F.col("op_time").alias("_run_time"), F.col("start_id").alias("_s"), (F.col("start_id") + F.col("num_rows")).alias("_e"), "num_rows")
+        .withColumn("_bucket", F.explode(F.sequence(F.shiftright("_s", BUCKET_BITS), F.shiftright(F.col("_e") - 1, BUCKET_BITS))))
+        .withColumn("_s", F.greatest("_s", F.shiftleft(bucket, BUCKET_BITS)))
+        .withColumn("_e", F.least("_e", F.shiftleft(bucket + 1, BUCKET_BITS)))
+    )
+    cuts = pieces.select("_run_time", "_bucket", F.explode(F.array("_s", "_e")).alias("_from")).distinct()
+    following = F.lead("_from").over(Window.partitionBy("_run_time", "_bucket").orderBy("_from"))
+    return (
+        cuts.withColumn("_to", following)
+        .join(pieces, ["_run_time", "_bucket"])
+        .where("_s <= _from AND _to <= _e")
+        .groupBy("_run_time", "_from", "_to")
+        .agg(F.collect_set("num_rows").alias("_sizes"))
     )
-    by_start = Window.partitionBy("_run_time").orderBy("_start", "_end", "run_id")
-    prev_end = F.max("_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.lead("_start").over(by_start)
-    shared = F.coalesce(prev_end > F.col("_start"), F.lit(False)) | F.coalesce(next_start < F.col("_end"), F.lit(False))
-    return r.withColumn("_shared", shared).drop("run_id")
 
 
 def rule_findings(df: DataFrame, runs: DataFrame) -> DataFrame:
     """Every stored row with ``rules``: the array of rules it breaks, in report order."""
-    fixed = _broken_fixed()
-    rows = df.withColumns({f"_b_{k}": v for k, v in fixed.items()})
-    runs_iv = _run_intervals(runs)
-    joined = interval_join(rows, runs_iv, ["op_time"], "ID", ["_run_time"], "_start", "_end", "left")
-    n_broken = _broken_for_n(F.col("_n"))
-    flagged = joined.withColumns({f"_b_{k}": v for k, v in n_broken.items()}).withColumn(
-        "_b_no_run", F.col("_n").isNull()
-    )
-    keep = [*LOADER_COLUMNS, *[f"_b_{k}" for k in RULES]]
-    single = flagged.where(~F.coalesce(F.col("_shared"), F.lit(False))).select(*keep)
-    # Rows inside a shared interval may match several runs: combine per row.
-    shared_rows = interval_join(
-        rows.withColumn("_row", F.monotonically_increasing_id()),
-        runs_iv.where("_shared"),
-        ["op_time"],
-        "ID",
-        ["_run_time"],
-        "_start",
-        "_end",
-    )
-    shared_flags = shared_rows.withColumns({f"_b_{k}": v for k, v in n_broken.items()})
-    combined = shared_flags.groupBy("_row").agg(
-        *[F.any_value(c).alias(c) for c in LOADER_COLUMNS],
-        *[F.any_value(f"_b_{k}").alias(f"_b_{k}") for k in fixed],
-        *[F.bool_and(f"_b_{k}").alias(f"_b_{k}") for k in N_RULES],
-    ).withColumn("_b_no_run", F.lit(False))
-    # A row inside a shared interval appears in `single` only if it also matched no run there, which cannot happen.
-    findings = single.unionByName(combined.select(*keep))
-    rules = F.filter(
-        F.array(*[F.when(F.col(f"_b_{k}"), F.lit(k)) for k in RULES]),
-        lambda x: x.isNotNull(),
-    )
-    return findings.select(*LOADER_COLUMNS, rules.alias("rules"))
+    joined = interval_join(df, run_segments(runs), ["op_time"], "ID", ["_run_time"], "_from", "_to", "left")
+    broken = {"no_run": F.col("_sizes").isNull(), **_broken_for_all(F.col("_sizes")), **_broken_fixed()}
+    rules = F.array_compact(F.array(*[F.when(broken[rule], F.lit(rule)) for rule in RULES]))
+    return joined.select(*LOADER_COLUMNS, rules.alias("rules"))
 
 
 def verify_rows(df: DataFrame, runs: DataFrame, out: TableRef) -> DataFrame:

@@ -1,10 +1,12 @@
 """Row verification against a row-by-row brute force over the test tables."""
 
+import datetime as dt
 import os
 import re
 
 import pytest
 
+from rangeloom.operators.batch import generate_batch
 from rangeloom.operators.verify import rule_findings
 from rangeloom.sources.tables import read_parquet_table
 
@@ -58,3 +60,20 @@ def test_rule_findings_match_brute_force(spark, data_dir, folder):
     runs = read_parquet_table(spark, tables, "load_runs")
     got = sorted((tuple(r.rules) for r in rule_findings(table, runs).collect()))
     assert got == sorted(_expected(table.collect(), runs.collect()))
+
+
+def test_rows_are_checked_under_every_run_that_holds_their_id(spark):
+    # Three runs of one load time overlap, across the border of an ID bucket; the rows are valid under one of them each.
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    start = 2**20 - 6
+    runs = spark.createDataFrame(
+        [(1, 0, start, 10, at), (2, 0, start + 4, 20, at), (3, 0, start + 4, 5, at), (4, 1, start, 99, at)],
+        "run_id long, exit_code int, start_id long, num_rows long, op_time timestamp",
+    )
+    table = generate_batch(spark, start, 10, op_time=at).union(generate_batch(spark, start + 4, 20, op_time=at))
+    table = table.union(generate_batch(spark, start + 4, 5, op_time=at)).union(generate_batch(spark, start, 99, op_time=at).where(f"ID = {start + 50}"))
+    table = table.union(generate_batch(spark, start, 20, op_time=at).limit(1).selectExpr(*[c if c != "RANDOM_STRING" else "'too short' AS RANDOM_STRING" for c in table.columns]))
+    rows = table.collect()
+    got = sorted(tuple(r.rules) for r in rule_findings(table, runs).collect())
+    assert got == sorted(_expected(rows, runs.collect()))
+    assert len(got) == len(rows) and got.count(()) == 35
