@@ -71,6 +71,50 @@ def rows_per_day(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def start_open_day_counts(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    checkpoint: str,
+    closes_after: str = "2 days",
+    files_per_batch: int = 1,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep row counts per load for the days that can still change, for a target whose loads never stop.
+
+    A day closes once a load is stamped ``closes_after`` past its end. Its state
+    is then dropped, and rows that arrive for it two micro-batches later or more
+    are ignored. Every micro-batch appends the counts it changed to ``out``, so
+    neither the state nor the writes grow with the table's age.
+    """
+    rows = spark.readStream.schema("ID long, op_time timestamp").option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    # The load is named by a number: a grouped time column with a watermark would close each load on its own.
+    per_load = (
+        rows.withWatermark("op_time", closes_after)
+        .groupBy(F.window("op_time", "1 day").alias("span"), F.unix_micros("op_time").alias("load"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("ID").alias("id_rows"))
+        .select(utc_day("span.start").alias("day"), "load", "rows", "id_rows")
+    )
+    return (
+        per_load.writeStream.outputMode("update")
+        .foreachBatch(_append_batch(out))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(every))
+        .start()
+    )
+
+
+def open_day_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per UTC day, closed or not: rows, rows with an ID and distinct loads, from each load's latest counts."""
+    changes = read_committed(spark, out, _commits(out), ["batch_id"])
+    if changes is None:
+        return spark.createDataFrame([], "day date, rows bigint, id_rows bigint, loads bigint")
+    latest = changes.groupBy("day", "load").agg(F.max_by(F.struct("rows", "id_rows"), "batch_id").alias("_last"))
+    return latest.groupBy("day").agg(
+        F.sum("_last.rows").alias("rows"), F.sum("_last.id_rows").alias("id_rows"), F.count(F.lit(1)).alias("loads")
+    )
+
+
 def start_hourly_request_counts(
     spark: SparkSession,
     source: str,

@@ -1,5 +1,6 @@
 """Streaming jobs against batch computations of the same input."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -88,3 +89,16 @@ def test_hourly_counts_drop_requests_whose_hour_has_passed(spark, scratch):
     counts.start_hourly_request_counts(spark, f"{scratch}/reqs", f"{scratch}/hours", f"{scratch}/ck").awaitTermination()
     got = {r.hour_start.hour: r.requests for r in counts.hourly_request_counts(spark, f"{scratch}/hours").collect()}
     assert got == {10: 1, 12: 1, 13: 2, 15: 1}
+
+
+def test_closed_days_ignore_rows_that_come_much_later(spark, scratch):
+    def at(day, hour=10):
+        return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc)
+
+    # One file per micro-batch; the load of the 5th closes the 1st, whose last row comes too late.
+    files = [[(1, at(1))], [(2, at(1, 9)), (None, at(1))], [(3, at(5))], [(4, at(6))], [(5, at(1)), (6, at(6))]]
+    for rows in files:
+        spark.createDataFrame(rows, "ID long, op_time timestamp").coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    counts.start_open_day_counts(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = sorted((r.day.day, r.rows, r.id_rows, r.loads) for r in counts.open_day_counts(spark, f"{scratch}/out").collect())
+    assert got == [(1, 3, 2, 2), (5, 1, 1, 1), (6, 2, 2, 1)]
