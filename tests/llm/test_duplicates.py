@@ -77,6 +77,28 @@ def one_edit(a, b):
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
+def one_word(a, b):
+    v, w = sorted((a.split(" "), b.split(" ")), key=len)
+    small = lambda words, i: 4 * len(words[i]) <= len(" ".join(words))
+    if len(v) == len(w):
+        return any(v[:i] + v[i + 1 :] == w[:i] + w[i + 1 :] and small(v, i) and small(w, i) for i in range(len(v)) if len(v) > 1)
+    return len(w) == len(v) + 1 and any(w[:i] + w[i + 1 :] == v and small(w, i) for i in range(len(w)))
+
+
+def test_lines_with_another_word_are_repeats(spark):
+    rng = random.Random(9)
+    words = ["a", "of", "été", "seven", "longer", "", "considerable"]
+    texts = ["the committee met on Monday to vote", "the committee met on Thursday to vote", "the committee met to vote on Monday"]
+    for _ in range(150):
+        line = rng.choices(words, k=rng.randint(1, 7))
+        texts.append(" ".join(line))
+        at = rng.randrange(len(line))
+        texts.append(" ".join(line[:at] + rng.choices(words, k=rng.randint(0, 2)) + line[at + 1 :]))
+    expected = [i for i, t in enumerate(texts) if t.strip() and (t in texts[:i] or len(t) >= 8 and any(len(s) >= 8 and s.strip() and (one_edit(t, s) or one_word(t, s)) for s in texts[:i]))]
+    got = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS), min_near_chars=8).collect()
+    assert 1 in expected and 2 not in expected and sorted(r.doc_id for r in got) == expected
+
+
 def test_repeated_lines(spark):
     rng = random.Random(3)
     pool = ["".join(rng.choices("abé ", k=rng.randint(5, 9))) for _ in range(25)]
@@ -92,7 +114,7 @@ def test_repeated_lines(spark):
     for i, text in docs:
         left = []
         for line in (text or "").split("\n"):
-            near = len(line) >= 5 and any(len(s) >= 5 and one_edit(line, s) for s in seen)
+            near = len(line) >= 5 and any(len(s) >= 5 and (one_edit(line, s) or one_word(line, s)) for s in seen)
             if not line.strip(" ") or not (line in seen or near):
                 left.append(line)
             if line.strip(" "):
