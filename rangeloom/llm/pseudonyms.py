@@ -18,9 +18,24 @@ from pyspark.sql import functions as F
 EMAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
 US_NUMBER = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
+_MAIL_NAME = r"[\w.+%-]*+@"
+# A group of digits that is not the beginning of a date, an address, a US number or a mail address.
+_FOUR = rf"\d{{4}}(?!\d|-\d\d-\d\d|{_MAIL_NAME})"
+_THREE = rf"\d{{3}}(?!\d|\.\d|-\d\d-\d|{_MAIL_NAME})"
+#: The sizes of the groups in which cards are written, besides groups of four.
+CARD_SIZES = ((4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (4, 3, 3, 3), (6, 13))
+_CARDS = "|".join("[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in CARD_SIZES)
+#: Four or more groups of four digits: a card number, perhaps between other numbers of four digits.
+CARD_GROUPS = rf"{_FOUR}(?:[ -]{_FOUR}){{3}}(?:[ -](?!(?:{_CARDS})(?!\d)){_FOUR})*(?:[ -]{_THREE})?"
+CARD = rf"(?<![\d-])(?:{CARD_GROUPS}|(?:{_CARDS}|\d{{13,19}})(?!\d))"
+#: How many digits follow the country code, where all numbers of a country have equally many.
+PHONE_DIGITS = {"1": 10, "7": 10, "27": 9, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "45": 8, "47": 8, "48": 9, "61": 9, "91": 10, "351": 9}
+_NO_OTHER = f"(?!{'|'.join((EMAIL, IPV4, DATE, US_NUMBER, CARD))})"
+_FIXED = "|".join(rf"{code}(?:[ .-]?\(0\))?(?:[ .-]?{_NO_OTHER}\(?\d\)?){{{n}}}(?!\d)" for code, n in PHONE_DIGITS.items())
+# Elsewhere the length varies, and a number goes on as long as groups of two to four digits follow.
+_VARYING = rf"\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?{_NO_OTHER}\d{{2,4}}(?:[ .-]?{_NO_OTHER}\d{{2,4}}){{1,4}}(?!\d)"
+PHONE = rf"(?<![\w+])\+(?:{_FIXED}|{_VARYING})"
 PERSONAL = "|".join((EMAIL, IPV4, DATE, PHONE, US_NUMBER, CARD))
 ROUNDS = 8
 #: 1 January 1900 to 31 December 2099 are 73,049 = 17 * 4,297 days.
@@ -109,6 +124,37 @@ def _card(value: Column, key: str) -> Column:
     return F.concat(moved, ((10 - luhn_sum(F.concat(numbers, F.lit("0"))) % 10) % 10).cast("string"))
 
 
+def _grouped_cards(value: Column, key: str) -> Column:
+    """Replace the valid card numbers among groups of four digits; other groups stay.
+
+    A last group of three digits belongs to the card only if the sixteen digits before it are no valid number.
+    """
+
+    def valid(part: Column) -> Column:
+        return luhn_sum(F.regexp_replace(part, r"\D", "")) % 10 == 0
+
+    def step(state: Column, i: Column) -> Column:
+        at = i * 5 + 1
+        short, long = F.substr(value, at, F.lit(19)), F.substr(value, at)
+        size = (
+            F.when(state["skip"] > 0, 0)
+            .when((F.length(short) == 19) & valid(short), 4)
+            .when((F.length(long) == 23) & valid(long), 5)
+            .otherwise(1)
+        )
+        new = (
+            F.when(size == 0, "")
+            .when(size == 4, F.concat(_card(short, key), F.substr(value, at + 19, F.lit(1))))
+            .when(size == 5, _card(long, key))
+            .otherwise(F.substr(value, at, F.lit(5)))
+        )
+        skip = F.when(size == 0, state["skip"] - 1).otherwise(size - 1)
+        return F.struct(F.concat(state["text"], new).alias("text"), skip.alias("skip"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("skip"))
+    return F.aggregate(F.sequence(F.lit(0), F.floor((F.length(value) - 1) / 5).cast("int")), start, step)["text"]
+
+
 def _date(value: Column, key: str) -> Column:
     day = F.datediff(F.try_to_date(value), F.lit(FIRST_DAY).cast("date"))
     moved = permute_pair(F.floor(day / DAY_PARTS[1]), day % DAY_PARTS[1], DAY_PARTS, key)
@@ -137,6 +183,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^{DATE}$"), F.coalesce(_date(value, key), value))
         .when(value.rlike(f"^{IPV4}$"), _address(value, key))
         .when(F.length(digits) == 9, permute_characters(value, key))
+        .when(value.rlike(f"^{CARD_GROUPS}$"), _grouped_cards(value, key))
         .when(luhn_sum(digits) % 10 == 0, _card(value, key))
         .otherwise(value)
     )

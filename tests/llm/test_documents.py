@@ -48,6 +48,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert got[3].text is None and got[4].text == "" and got[3].n_replaced == 0
 
 
+def test_values_next_to_each_other_keep_their_pseudonyms(spark):
+    # All personal data here is made up for the test.
+    values = ["+1 (826) 555-4081", "+33 1 23 45 67 89", "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"]
+    values += ["190.137.223.204", "2024-02-29", "123-45-6789", "2024.b7@x1.example.com"]
+    others = ["12/25", "7", "123", "2025", "31.5"]
+    pairs = [(a, b) for a in values + others for b in values + others]
+    docs = [(i, v) for i, v in enumerate(values + others)] + [(100 + i, f"{a} {b}") for i, (a, b) in enumerate(pairs)]
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(docs, DOCS), "key").collect()}
+    alone = {v: got[i] for i, v in enumerate(values + others)}
+    assert all(alone[v] != v for v in values) and all(alone[v] == v for v in others)
+    wrong = {f"{a} {b}": got[100 + i] for i, (a, b) in enumerate(pairs) if got[100 + i] != f"{alone[a]} {alone[b]}"}
+    assert not wrong
+
+
 def test_pair_permutation_is_one_to_one(spark):
     a, b = pseudonyms.DAY_PARTS
     moved = spark.range(a * b).select(pseudonyms.permute_pair(F.floor(F.col("id") / b), F.col("id") % b, (a, b), "key").alias("p"))
