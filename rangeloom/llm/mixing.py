@@ -21,27 +21,32 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
 
 
-def word_model(docs: DataFrame, label: str, max_docs: int = 20_000, max_words: int = 2_000, max_domains: int = 64):
-    """Fit a naive Bayes model to at most ``max_docs`` labelled documents.
+def word_model(docs: DataFrame, label: str, max_docs: int = 20_000, max_words: int = 2_000, min_docs: int = 20):
+    """Fit a naive Bayes model to a sample of about ``max_docs`` labelled documents.
 
-    Returns the domains, the logarithms of their shares, and a table of the
-    ``max_words`` most frequent words with their log-probability per domain. The
-    domains are the ``max_domains`` most frequent labels.
+    Returns the domains, the logarithms of their shares, and a table of
+    ``max_words`` words with their log-probability per domain. The domains are
+    all labels, counted over all documents. Each gives equally many documents to
+    the sample, at least ``min_docs`` or all it has, and its words weigh the same.
     """
     labelled = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").alias("id"), F.col(label).cast("string").alias("domain"), "text"
     )
-    chosen = labelled.select("id", "domain", F.xxhash64("id", "domain").alias("at")).orderBy("at").limit(max_docs)
-    sample = labelled.join(F.broadcast(chosen.select("id", "domain").distinct()), ["id", "domain"])
+    counted = stored(labelled.groupBy("domain").count(), "domain-sizes")
+    sizes = {row["domain"]: row["count"] for row in counted.collect()}
+    domains, total = sorted(sizes), sum(sizes.values())
+    if not domains:
+        return [], [], counted.select(F.col("domain").alias("word"))
+    parts = counted.select("domain", (max(min_docs, max_docs // len(domains)) / F.col("count")).alias("part"))
+    draw = F.shiftrightunsigned(F.xxhash64("id", "domain", "text"), 11) / float(1 << 53)
+    sample = labelled.join(F.broadcast(parts), "domain").where(draw < F.col("part"))
     counts = stored(sample.select("domain", F.explode(_words(F.col("text"))).alias("word")).groupBy("domain", "word").count(), "word-counts")
-    shares = chosen.groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(max_domains).collect()
-    domains = sorted(row["domain"] for row in shares)
-    total = sum(row["count"] for row in shares)
-    prior = {row["domain"]: math.log(row["count"] / total) for row in shares}
-    wide = counts.groupBy("word").agg(
-        F.sum("count").alias("n"), *(F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(domains))
-    )
-    frequent = stored(wide.orderBy(F.desc("n"), "word").limit(max_words), "frequent-words")
+    words = {row["domain"]: row["n"] for row in counts.groupBy("domain").agg(F.sum("count").alias("n")).collect()}
+    prior = {d: math.log(sizes[d] / total) for d in domains}
+    wide = counts.groupBy("word").agg(*(F.sum(F.when(F.col("domain") == d, F.col("count")).otherwise(0)).alias(f"n{i}") for i, d in enumerate(domains)))
+    # A rare domain's own words would be lost among the most frequent ones of all documents.
+    weight = sum((F.col(f"n{i}") / float(words.get(d, 1)) for i, d in enumerate(domains)), F.lit(0.0))
+    frequent = stored(wide.orderBy(F.desc(F.round(weight, 12)), "word").limit(max_words), "frequent-words")
     sums = frequent.agg(F.count("*").alias("n"), *(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(domains)))).first()
     model = frequent.select(
         "word", *(F.log((F.col(f"n{i}") + 0.5) / ((sums[f"n{i}"] or 0) + 0.5 * sums["n"])).alias(f"w{i}") for i in range(len(domains)))
@@ -103,13 +108,17 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float] | None = None, label
     """Fit a rate to every document.
 
     ``targets`` maps domains, which are values of ``label``, to weights; without
-    it all domains weigh the same. Returns ``doc_id``, ``text_key``, ``tokens``,
+    it all domains weigh the same. A target for a domain that no text is labelled
+    with is an error. Returns ``doc_id``, ``text_key``, ``tokens``,
     ``domains`` (posterior by domain), ``rate`` and ``copies``: the rate rounded
     up or down by a hash of the document, so that it holds on average. Rows that
     repeat an id with the same text are one document and share a row. If no document
     has a label, all rates are 1.
     """
     domains, prior, model = word_model(docs, label)
+    missing = sorted(d for d, weight in (targets or {}).items() if weight > 0 and d not in domains)
+    if missing:
+        raise ValueError(f"no text has the {label} of these targets: {', '.join(missing)}")
     if not domains:
         domains, prior, model = ["unknown"], [0.0], model.withColumn("w0", F.lit(0.0))
     weights = [float((targets or {}).get(d, 0.0 if targets else 1.0)) for d in domains]

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from rangeloom.llm import decontamination, fingerprints, mixing, pseudonyms, quality, toxicity, warc
@@ -172,6 +173,16 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mixing_rates(rows.withColumn("lang", F.lit(None).cast("string"))).where("rate <> 1").count() == 0
 
 
+def test_every_label_is_a_domain(spark):
+    docs = [(i, f"w{i % 70} x{i % 70} " * 5, f"d{i % 70}") for i in range(280)] + [(1000 + i, "common words here " * 5, "most") for i in range(600)]
+    rows = spark.createDataFrame(docs, "doc_id int, text string, lang string")
+    domains, prior, model = mixing.word_model(rows, "lang", max_docs=100, max_words=200)
+    assert domains == sorted({d[2] for d in docs}) and len(prior) == 71
+    assert model.where("word = 'w69'").count() == 1
+    with pytest.raises(ValueError, match="nowhere"):
+        mixing.mixing_rates(rows.where("lang = 'most'"), {"most": 0.5, "nowhere": 0.5})
+
+
 def test_rates_stay_small_expressions_over_many_steps(spark):
     members = spark.createDataFrame([(100, 0.9, 0.1), (300, 0.2, 0.8), (50, 0.5, 0.5)], "tokens long, p0 double, p1 double")
     rate = mixing.fit_rates(members, [0.6, 0.4], tolerance=0.0, max_steps=40)
