@@ -6,9 +6,24 @@ a DataFrame.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rangeloom.llm import decontamination, lines, mixing, passages, pseudonyms, quality, simhash, toxicity, warc
+from rangeloom.llm import (
+    alignment,
+    decontamination,
+    lines,
+    mixing,
+    overlap,
+    passages,
+    pseudonyms,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
 from rangeloom.sources.scratch import new_location
 
 #: The key of the pseudonyms in :func:`pseudonymised_documents`; give your own to keep them secret.
@@ -62,3 +77,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that all languages get equal shares of the tokens."""
     return mixing.mixing_rates(_table(spark, folder, "documents")).drop("text_key")
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer agree on each document.
+
+    ``tokenizers`` is the folder of their files; by default the one that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    files = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    return alignment.align(
+        _table(spark, folder, "documents"),
+        (files / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+        (files / "piece_bpe_32k.model").read_bytes(),
+    )
+
+
+def documents_sharing_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their 5-word shingles."""
+    return overlap.similar_documents(_table(spark, folder, "documents"), words=5, percent=80)
