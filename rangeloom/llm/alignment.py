@@ -13,8 +13,9 @@ vector over the first vocabulary. Only the other pairs are shuffled.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,13 @@ from rangeloom.llm.tables import stored
 #: At most this many pairs of ids are common enough to be sent to all tasks.
 COMMON_PAIRS = 200_000
 #: Characters encoded at once.
-ENCODED_CHARS = 2_000_000
+ENCODED_CHARS = 1_000_000
+#: Bits of a token id. A pair of ids takes twice as many, the first id in the upper half.
+ID_BITS = 20
+ID_MASK = (1 << ID_BITS) - 1
+PAIR_MASK = (1 << 2 * ID_BITS) - 1
+#: Where byte-level BPE splits a text before it merges.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _byte_letters() -> dict[str, int]:
@@ -38,62 +45,67 @@ def _byte_letters() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """A byte-level BPE tokenizer (a ``tokenizers`` JSON) and a ``sentencepiece`` model, with the bytes of their ids."""
+    """A byte-level BPE tokenizer (a ``tokenizers`` JSON) and a ``sentencepiece`` model, with the bytes of their ids.
+
+    The first one's ids are also its merge order, so ``tiktoken`` gives the same
+    ids from the same file in a quarter of the time.
+    """
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        self.first = tokenizers.Tokenizer.from_str(byte_level_json)
-        self.first.encode_special_tokens = True  # their strings in a text are plain text
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        described = json.loads(byte_level_json)
+        special = {t["id"]: t["content"] for t in described["added_tokens"]}
         letters = _byte_letters()
-        self.first_bytes = [b""] * (1 + max(self.first.get_vocab().values()))
-        for token, i in self.first.get_vocab().items():
-            known = all(c in letters for c in token)
-            self.first_bytes[i] = bytes(letters[c] for c in token) if known else token.encode()
-        self.second_bytes = [
+        ranks = {bytes(map(letters.__getitem__, t)): i for t, i in described["model"]["vocab"].items() if i not in special}
+        self.first = tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        first = {i: b for b, i in ranks.items()} | {i: t.encode() for i, t in special.items()}
+        second = [
             bytes([int(self.second.id_to_piece(i)[3:5], 16)])
             if self.second.is_byte(i)
             else self.second.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.second.get_piece_size())
         ]
-        ids = {b: i for i, b in reversed(list(enumerate(self.second_bytes)))}
+        self.first_bytes = np.array([first.get(i, b"") for i in range(1 + max(first))], object)
+        self.second_bytes = np.array(second, object)
+        ids = {b: i for i, b in reversed(list(enumerate(second)))}
         #: For each id of the first vocabulary the id of the second with the same bytes, or -1.
         self.same = np.array([ids.get(b, -1) for b in self.first_bytes], np.int64)
-        self.first_sizes = np.array([len(b) for b in self.first_bytes], np.int64)
-        self.second_sizes = np.array([len(b) for b in self.second_bytes], np.int64)
+        self.first_sizes, self.second_sizes = (
+            np.fromiter(map(len, side), np.int64, len(side)) for side in (self.first_bytes, self.second_bytes)
+        )
         # How ids are written in a digest: inside their list, and at its end.
         marks = [(self.first_bytes, ","), (self.first_bytes, "|"), (self.second_bytes, ","), (self.second_bytes, ";")]
         self.written = np.array([f"{i}{mark}" for side, mark in marks for i in range(len(side))], object)
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """The ids of each text on both sides; none where a side does not give back the bytes of a space and the text."""
-        first = [e.ids for e in self.first.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts on both sides, one text after another, and how many each text has.
+
+        A text has none if a side does not give back the bytes of a space and the text.
+        """
+        whole = [b" " + t.encode() if t else b"" for t in texts]
+        first = [self.first.encode_ordinary(" " + t) if t else [] for t in texts]
         second = self.second.encode(texts, num_threads=1)
-        pairs = []
-        for text, a, b in zip(texts, first, second):
-            whole = b" " + text.encode()
-            if (
-                text
-                and b"".join(map(self.first_bytes.__getitem__, a)) == whole
-                and b"".join(map(self.second_bytes.__getitem__, b)) == whole
-            ):
-                pairs.append((a, b))
-            else:
-                pairs.append(([], []))
-        return pairs
-
-
-def _totals(*keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct rows of ``keys`` in order, and the sum of ``weights`` for each."""
-    order = np.lexsort(keys[::-1])
-    keys = tuple(k[order] for k in keys)
-    if not len(order):
-        return *keys, weights
-    new = np.concatenate(([True], np.logical_or.reduce([k[1:] != k[:-1] for k in keys])))
-    at = np.flatnonzero(new)
-    return *(k[at] for k in keys), np.add.reduceat(weights[order], at)
+        sides = []
+        intact = np.ones(len(texts), bool)
+        for ids, vocabulary in ((first, self.first_bytes), (second, self.second_bytes)):
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            ids = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
+            tokens = vocabulary[ids].tolist()
+            ends = np.cumsum(counts)
+            intact &= [b"".join(tokens[i:j]) == w for i, j, w in zip((ends - counts).tolist(), ends.tolist(), whole)]
+            sides.append((ids, counts))
+        return tuple(x for ids, counts in sides for x in (ids[np.repeat(intact, counts)], counts * intact))
+
+
+def _totals(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and the sum of ``weights`` for each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[at], np.add.reduceat(weights[order], at) if len(at) else weights
 
 
 def _within(groups_a: np.ndarray, groups_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,12 +124,10 @@ def _lists(rows: np.ndarray, count: int, values: np.ndarray, kind: pa.DataType)
 
 def link_texts(pair: TokenizerPair, texts: list[str]) -> dict[str, pa.Array]:
     """Counts, digest and distinct links of each text, as columns."""
-    encoded = pair.encode(texts)
+    a, n_a, b, n_b = pair.encode(texts)
     n = len(texts)
-    a, b = (np.fromiter((i for e in encoded for i in e[k]), np.int64) for k in (0, 1))
-    n_a, n_b = (np.array([len(e[k]) for e in encoded], np.int64) for k in (0, 1))
     ends_a, ends_b = np.cumsum(pair.first_sizes[a]), np.cumsum(pair.second_sizes[b])
-    cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    cuts = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]  # both sides end together
     group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
     doc_a = np.repeat(np.arange(n), n_a)
     doc_of = np.zeros(len(cuts), np.int64)
@@ -130,16 +140,18 @@ def link_texts(pair: TokenizerPair, texts: list[str]) -> dict[str, pa.Array]:
     equal = pair.same[one_a] == one_b
     # Inside a longer piece equal ids are counted together before they are paired.
     many_a, many_b = ~single[group_a], ~single[group_b]
-    ga, ia, ca = _totals(group_a[many_a], a[many_a], weights=np.ones(many_a.sum(), np.int64))
-    gb, ib, cb = _totals(group_b[many_b], b[many_b], weights=np.ones(many_b.sum(), np.int64))
-    left, right = _within(ga, gb)
-    docs = np.concatenate([one_doc, doc_of[ga[left]]])
+    key_a, ca = _totals(group_a[many_a] << ID_BITS | a[many_a], np.ones(many_a.sum(), np.int64))
+    key_b, cb = _totals(group_b[many_b] << ID_BITS | b[many_b], np.ones(many_b.sum(), np.int64))
+    ia, ib = key_a & ID_MASK, key_b & ID_MASK
+    left, right = _within(key_a >> ID_BITS, key_b >> ID_BITS)
+    docs = np.concatenate([one_doc, doc_of[key_a[left] >> ID_BITS]])
     firsts, seconds = np.concatenate([one_a, ia[left]]), np.concatenate([one_b, ib[right]])
     times = np.concatenate([np.ones(len(one_a), np.int64), ca[left] * cb[right]])
     equal = np.concatenate([equal, pair.same[ia[left]] == ib[right]])
 
-    same_doc, same_id, same_times = _totals(docs[equal], firsts[equal], weights=times[equal])
-    odd_doc, odd_pair, odd_times = _totals(docs[~equal], (firsts << 32 | seconds)[~equal], weights=times[~equal])
+    same, same_times = _totals((docs << ID_BITS | firsts)[equal], times[equal])
+    odd, odd_times = _totals(((docs << ID_BITS | firsts) << ID_BITS | seconds)[~equal], times[~equal])
+    same_doc, odd_doc = same >> ID_BITS, odd >> 2 * ID_BITS
 
     # The written form: in each piece the ids of the first side, then those of the second.
     va, vb = len(pair.first_bytes), len(pair.second_bytes)
@@ -159,9 +171,9 @@ def link_texts(pair: TokenizerPair, texts: list[str]) -> dict[str, pa.Array]:
         "n_groups": pa.array(groups),
         "n_links": pa.array(links),
         "groups_sha256": pa.array(digests, pa.string()),
-        "same_ids": _lists(same_doc, n, same_id, pa.int32()),
+        "same_ids": _lists(same_doc, n, same & ID_MASK, pa.int32()),
         "same_times": _lists(same_doc, n, same_times, pa.int64()),
-        "odd_pairs": _lists(odd_doc, n, odd_pair, pa.int64()),
+        "odd_pairs": _lists(odd_doc, n, odd & PAIR_MASK, pa.int64()),
         "odd_times": _lists(odd_doc, n, odd_times, pa.int64()),
     }
 
@@ -189,7 +201,6 @@ def linked_documents(docs: DataFrame, byte_level_json: str, piece_model: bytes,
     files = spark.sparkContext.broadcast((byte_level_json, piece_model))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         pair = TokenizerPair(*files.value)
         row = TaskContext.get().partitionId() << 40
         for batch in rows:
@@ -227,7 +238,7 @@ def token_links(linked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     same = linked.select("same_ids").mapInArrow(vectors, "a long, n long").groupBy("a").agg(F.sum("n").alias("n"))
     pairs = linked.select(F.explode("odd_pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
-    return same, pairs.select(F.shiftright("pair", 32).alias("a"), "pair", "n")
+    return same, pairs.select(F.shiftright("pair", ID_BITS).alias("a"), "pair", "n")
 
 
 def align(docs: DataFrame, byte_level_json: str, piece_model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -285,7 +296,7 @@ def align(docs: DataFrame, byte_level_json: str, piece_model: bytes, id_col: str
             at = np.searchsorted(common_pair, pair)
             found = at < len(common_pair)
             found[found] = common_pair[at[found]] == pair[found]
-            add(doc[found], pair[found] >> 32, common_n[at[found]], times[found])
+            add(doc[found], pair[found] >> ID_BITS, common_n[at[found]], times[found])
             yield pa.record_batch(
                 {
                     "row": row,

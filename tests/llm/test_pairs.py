@@ -81,7 +81,7 @@ def tokenizer_files():
 
 def pieces(pair, text):
     """The ids of both sides between common token ends, found one token at a time."""
-    a, b = pair.encode([text or ""])[0]
+    a, _, b, _ = pair.encode([text or ""])
     found, left, right, end_a, end_b = [], [], [], 0, 0
     a, b = list(a), list(b)
     while a or b:
@@ -141,6 +141,19 @@ def test_alignment_matches_a_walk_over_the_tokens(spark, tokenizer_files, monkey
         assert tuple(got[doc_id])[1:] == expected, texts[doc_id or 0]
 
 
+def test_first_tokenizer_gives_the_ids_of_its_own_library(tokenizer_files):
+    import tokenizers
+
+    own = tokenizers.Tokenizer.from_str(tokenizer_files[0])
+    own.encode_special_tokens = True
+    pair = alignment.TokenizerPair(*tokenizer_files)
+    rng = np.random.default_rng(1)
+    letters = list("aabcdeETIOn  \n\t\r\x0b\u00a0\u2003's'll12³½é\u0301ßß数据😀\u200d<|>.,-_\x00\x1c")
+    texts = ["".join(rng.choice(letters, n)) for n in range(1, 400)] + ["<|endoftext|>", "a" * 100_000, " " * 5000, "a@" + "b." * 20_000]
+    for text in texts:
+        assert pair.first.encode_ordinary(" " + text) == own.encode(" " + text, add_special_tokens=False).ids
+
+
 def test_alignment_of_an_empty_table(spark, tokenizer_files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align(docs, *tokenizer_files).count() == 0
