@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeloom.functions import generators as G
 from rangeloom.operators import audit, requests, runs, state, verify
 from rangeloom.operators.batch import generate_batch, id_range, stamp, typed_batch, with_generated_columns
-from rangeloom.plans import batches, load, recovery
+from rangeloom.plans import batches, load, recovery, serving
 from rangeloom.sources.scratch import new_location
 from rangeloom.sources.tables import TableRef, parquet_table, read_parquet_table, read_table, sql_over_view, write_table
 
@@ -332,6 +332,13 @@ def multi_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def serve_pending_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid request without a successful run, served into the tables as they stand; one row per request."""
+    tables = serving.ServedTables(new_location(spark, "served"), {"test.randomData": parquet_table(tables_dir, "random_data")})
+    inputs = [_table(spark, tables_dir, name) for name in ("load_requests", "settings", "load_runs")]
+    return serving.serve_pending_requests(spark, tables, *inputs, PINNED_OP_TIME)
+
+
 def request_volume_by_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct requests and rows asked for per target."""
     return requests.request_volume(_table(spark, tables_dir, "load_requests"))

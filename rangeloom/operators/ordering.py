@@ -7,7 +7,7 @@ of that key into one task. The helpers here split such groups:
   buckets of the value. A window never holds more than ``2**bucket_bits``
   distinct values, and buckets are chained through a recursively computed
   summary, one level per ``bucket_bits`` of the value's width.
-- :func:`running_sum` computes running sums per key with a distributed
+- :func:`running_sums` computes running sums per key with a distributed
   prefix scan: the rows are range-partitioned on ``(keys, order)``, each
   block sums locally, and block totals (at most one per partition and key)
   give every block its offset.
@@ -79,7 +79,18 @@ def running_sum(
     out: str = "running_sum",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the inclusive running sum of ``value`` per ``keys`` in ``order``.
+    """Add ``out``: the inclusive running sum of ``value`` per ``keys`` in ``order``; see :func:`running_sums`."""
+    return running_sums(df, keys, order, {out: value}, partitions)
+
+
+def running_sums(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column | str],
+    values: dict[str, Column | str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add one column per entry of ``values``: its inclusive running sum per ``keys`` in ``order``.
 
     ``order`` must make rows unique within a key, so the result is
     deterministic. No task holds more than one range partition of rows.
@@ -91,35 +102,25 @@ def running_sum(
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    val = F.col(value) if isinstance(value, str) else value
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     use_checkpoint_dir(spark)
     blocked = (
-        df.withColumn("_value", val)
+        df.withColumns({f"_value_{out}": F.col(v) if isinstance(v, str) else v for out, v in values.items()})
         .repartitionByRange(parts, *[F.col(k) for k in keys], *order_cols)
         .withColumn("_block", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    local = blocked.withColumn(
-        "_local",
-        F.sum("_value").over(
-            Window.partitionBy("_block", *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-        ),
+    inside = Window.partitionBy("_block", *keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = blocked.withColumns({f"_local_{out}": F.sum(f"_value_{out}").over(inside) for out in values})
+    totals = blocked.groupBy(*keys, "_block").agg(*[F.sum(f"_value_{out}").alias(f"_total_{out}") for out in values])
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "_block", *[F.coalesce(F.sum(f"_total_{out}").over(before), F.lit(0)).alias(f"_offset_{out}") for out in values]
     )
-    totals = blocked.groupBy(*keys, "_block").agg(F.sum("_value").alias("_total"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_total").over(
-                Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_total")
     return (
         local.join(offsets, [*keys, "_block"], "inner")
-        .withColumn(out, F.col("_local") + F.col("_offset"))
-        .drop("_local", "_offset", "_block", "_value")
+        .withColumns({out: F.col(f"_local_{out}") + F.col(f"_offset_{out}") for out in values})
+        .drop("_block", *[f"_{part}_{out}" for out in values for part in ("value", "local", "offset")])
     )
 
 
