@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rangeloom.functions import generators as G
-from rangeloom.operators import audit, requests, runs, state, verify
+from rangeloom.operators import audit, id_sets, requests, runs, state, verify
 from rangeloom.operators.batch import generate_batch, id_range, stamp, typed_batch, with_generated_columns
 from rangeloom.plans import batches, load, recovery, serving
 from rangeloom.sources.scratch import new_location
@@ -153,6 +153,13 @@ def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.approx_distinct_ids(table_scan(spark, tables_dir))
 
 
+def load_id_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct, shared and new IDs per UTC day, from one stored ID set per load."""
+    stored = TableRef(new_location(spark, "load-id-sets"))
+    write_table(id_sets.id_sets(table_scan(spark, tables_dir)), stored, "errorifexists")
+    return id_sets.daily_id_counts(read_table(spark, stored))
+
+
 def format_load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each load time in the loader's log pattern."""
     return audit.load_times(table_scan(spark, tables_dir))
