@@ -11,6 +11,8 @@ of the matrix out of the product:
   similarity, whatever it is compared with.
 * With all n-grams in one order, rarest first, two similar sets meet in their
   first few ones. The common ones, which most pairs share, never enter.
+* Marks of a few hundred bits bound from below in how many n-grams two sets
+  differ. Pairs that differ in more than their sizes allow are not emitted.
 * A pair is dropped when the counts so far and what is left of the smaller set
   do not reach the needed overlap.
 """
@@ -34,6 +36,8 @@ HASHED_BYTES = 2_000_000
 BLOCK_ROWS = 1_000
 #: N-grams with these remainders of their hash, modulo 8, are counted over all documents.
 COUNTED = 3
+#: 64-bit words of a set's marks.
+MARK_WORDS = 8
 
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(42)).integers(0, 2**64, 256, np.uint64)
@@ -93,6 +97,23 @@ def shingle_sets(text: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return shingles[new], np.cumsum(np.bincount(doc[new], minlength=count))
 
 
+def parity_marks(grams: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each set a row of bits; each n-gram flips one of them.
+
+    What two sets share flips the same bits in both. So the bits in which their
+    marks differ are at most as many as the n-grams that only one of them has.
+    """
+    starts = np.concatenate(([0], ends[:-1]))
+    filled = np.flatnonzero(ends > starts)
+    marks = np.zeros((len(ends), MARK_WORDS), np.uint64)
+    if len(filled):
+        bits = np.uint64(1) << (grams >> np.uint64(6) & np.uint64(63))
+        words = (grams >> np.uint64(12)) % np.uint64(MARK_WORDS)
+        for word in range(MARK_WORDS):
+            marks[filled, word] = np.bitwise_xor.reduceat(bits * (words == word), starts[filled])
+    return marks
+
+
 def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     start = 0
     while start < len(offsets) - 1:
@@ -102,11 +123,11 @@ def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def with_shingles(docs: DataFrame, words: int, counted_only: bool, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, n, set_key, grams)`` per row of ``docs``.
+    """``(doc_id, n, set_key, marks, grams)`` per row of ``docs``.
 
     ``n`` is the size of the text's set of shingles and ``set_key`` a hash of
-    the set, null if it is empty. ``grams`` holds the hashes in the set, or only
-    those that are counted over all documents.
+    the set, null if it is empty. ``grams`` holds the hashes in the set; or only
+    those that are counted over all documents, and then ``marks`` is empty.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +141,7 @@ def with_shingles(docs: DataFrame, words: int, counted_only: bool, id_col: str =
                 sizes = np.diff(ends, prepend=0)
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(grams ^ np.uint64(_STEP)))))
                 keys = _mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
+                marks = parity_marks(grams, ends)[:, : 0 if counted_only else MARK_WORDS]
                 if counted_only:
                     kept = (grams & np.uint64(7)) < COUNTED
                     ends = np.concatenate(([0], np.cumsum(kept)))[ends]
@@ -130,13 +152,14 @@ def with_shingles(docs: DataFrame, words: int, counted_only: bool, id_col: str =
                         "doc_id": batch.column(0).slice(i, j - i),
                         "n": pa.array(sizes.astype(np.int64)),
                         "set_key": pa.array(keys, mask=sizes == 0),
+                        "marks": pa.array(marks.view(np.int64).tolist(), pa.list_(pa.int64())),
                         "grams": lists,
                     }
                 )
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(batches, f"doc_id {kind}, n long, set_key long, grams array<long>")
+    return rows.mapInArrow(batches, f"doc_id {kind}, n long, set_key long, marks array<long>, grams array<long>")
 
 
 def _sets_with_partners(sets: DataFrame, percent: int) -> DataFrame:
@@ -152,7 +175,7 @@ def _sets_with_partners(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
-    """The rarest n-grams of each set, as many as a partner cannot miss all of: ``(gram, key, n, place)``.
+    """The rarest n-grams of each set, as many as a partner cannot miss all of: ``(gram, key, n, marks, place)``.
 
     ``place`` is the n-gram's place in its set, from 0 on. N-grams that only one
     set has come first, and are left out.
@@ -164,7 +187,8 @@ def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
     placed = found.withColumn(
         "place", F.col("n") - F.count("*").over(by_set) + F.row_number().over(by_set.orderBy("sets", "gram")) - 1
     )
-    return placed.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n")).select("gram", F.col("set_key").alias("key"), "n", "place")
+    first = placed.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
+    return first.join(sets.select("set_key", "marks"), "set_key").select("gram", F.col("set_key").alias("key"), "n", "marks", "place")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -187,21 +211,32 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
-def _may_reach(percent: int, common: Column, n_a: Column, n_b: Column) -> Column:
-    """Whether an overlap of ``common`` makes sets of these sizes similar."""
-    return (100 + percent) * common >= percent * (n_a + n_b)
+def _apart(x: str, y: str) -> Column:
+    """The number of bits in which the marks of two rows differ."""
+    return sum((F.bit_count(F.col(f"{x}.marks")[i].bitwiseXOR(F.col(f"{y}.marks")[i])) for i in range(MARK_WORDS)), F.lit(0))
+
+
+def _may_be_similar(percent: int, x: str, y: str) -> Column:
+    """Whether two rows' sizes and marks allow their sets to be similar."""
+    n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
+    sizes_fit = 100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)
+    return sizes_fit & ((100 + percent) * _apart(x, y) <= (100 - percent) * (n_x + n_y))
 
 
 def _links_to_leaders(firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between each set and the most typical one that shares an n-gram with it.
+    """Links between each set and the closest leader that it shares an n-gram with, by their marks.
 
-    In a set with few n-grams of its own, shared ones have an early place.
+    An n-gram has two leaders: the most typical of its sets (in a set with few
+    n-grams of its own, shared ones have an early place) and one that differs from
+    n-gram to n-gram.
     """
-    leaders = firsts.groupBy("gram").agg(F.min(F.struct("place", "key", "n")).alias("lead"))
-    pairs = firsts.join(leaders, "gram").where("key <> lead.key").where(
-        _may_reach(percent, F.least("n", "lead.n"), F.col("n"), F.col("lead.n"))
-    )
-    return _similar(pairs.select(F.col("lead.key").alias("a"), F.col("key").alias("b")).distinct(), sets, percent)
+    row = [F.col(c) for c in ("key", "n", "marks")]
+    typical = F.min(F.struct(F.col("place").cast("long").alias("rank"), *row)).alias("typical")
+    other = F.min(F.struct(F.xxhash64("gram", "key").alias("rank"), *row)).alias("other")
+    leaders = firsts.groupBy("gram").agg(typical, other).select("gram", F.explode(F.array("typical", "other")).alias("y"))
+    met = firsts.select("gram", F.struct(*row).alias("x")).join(leaders, "gram").where((F.col("x.key") != F.col("y.key")) & _may_be_similar(percent, "x", "y"))
+    closest = met.groupBy(F.col("x.key").alias("b")).agg(F.min(F.struct(_apart("x", "y").alias("apart"), F.col("y.key").alias("key"))).alias("lead"))
+    return _similar(closest.select(F.col("lead.key").alias("a"), "b"), sets, percent)
 
 
 def _links_across(firsts: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,7 +246,7 @@ def _links_across(firsts: DataFrame, groups: DataFrame, sets: DataFrame, percent
     least one is outside the n-gram's largest group, so only those start a pair.
     """
     labelled = stored(
-        firsts.join(groups, F.col("key") == F.col("node"), "left").select("gram", "key", "n", "place", F.coalesce("component", "key").alias("part")),
+        firsts.join(groups, F.col("key") == F.col("node"), "left").select("gram", "key", "n", "marks", "place", F.coalesce("component", "key").alias("part")),
         "first-grams",
     )
     parts = labelled.groupBy("gram", "part").agg(F.count("*").alias("members"))
@@ -225,7 +260,7 @@ def _links_across(firsts: DataFrame, groups: DataFrame, sets: DataFrame, percent
     x = rows.where("part <> largest").withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).alias("x")
     y = rows.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("y")
     once = (F.col("y.part") == F.col("y.largest")) | (F.col("x.key") < F.col("y.key"))
-    fits = _may_reach(percent, F.least("x.n", "y.n"), F.col("x.n"), F.col("y.n"))
+    fits = _may_be_similar(percent, "x", "y")
     met = x.join(y, ["gram", "block"]).where((F.col("x.part") != F.col("y.part")) & once & fits)
     counted = met.groupBy(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).agg(
         F.count("*").alias("common"),
@@ -250,16 +285,16 @@ def similar_documents(
     null ``component_id`` only if nothing in their group has an id.
 
     Documents with equal sets are compared once. First every set is compared with
-    the most typical one that shares an n-gram with it, which joins large groups
-    of near copies; then only pairs across the groups found are left. Shingles
-    and sets are told apart by 64-bit hashes.
+    one that leads the sets of an n-gram, which joins large groups of near copies;
+    then only pairs across the groups found are left. Shingles and sets are told
+    apart by 64-bit hashes.
     """
     sets = stored(with_shingles(docs, words, True, id_col, text_col), "counted-shingles")
     able = stored(_sets_with_partners(sets, percent), "sets-with-partners")
     # A set whose documents have no id has no row to be read again by; null ids are therefore matched too.
     owners = able.select(F.col("doc_id").alias("_owner")).distinct()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(owners, F.col("doc_id").eqNullSafe(F.col("_owner")), "left_semi")
-    whole = with_shingles(texts, words, False).select("set_key", "n", "grams")
+    whole = with_shingles(texts, words, False).select("set_key", "n", "marks", "grams")
     whole = stored(whole.join(able.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]), "whole-sets")
 
     firsts = stored(_first_grams(whole, percent), "first-grams")
