@@ -15,7 +15,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+# A repeated group is possessive where it can be long: Java then loops over it instead of nesting one call per turn.
+EMAIL = r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 US_NUMBER = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -27,7 +28,7 @@ _THREE = rf"\d{{3}}(?!\d|\.\d|-\d\d-\d|{_MAIL_NAME})"
 CARD_SIZES = ((4, 6, 5), (4, 6, 4), (4, 5, 6), (4, 4, 5), (4, 3, 3, 3), (6, 13))
 _CARDS = "|".join("[ -]".join(rf"\d{{{n}}}" for n in sizes) for sizes in CARD_SIZES)
 #: Four or more groups of four digits: a card number, perhaps between other numbers of four digits.
-CARD_GROUPS = rf"{_FOUR}(?:[ -]{_FOUR}){{3}}(?:[ -](?!(?:{_CARDS})(?!\d)){_FOUR})*(?:[ -]{_THREE})?"
+CARD_GROUPS = rf"{_FOUR}(?:[ -]{_FOUR}){{3}}(?:[ -](?!(?:{_CARDS})(?!\d)){_FOUR})*+(?:[ -]{_THREE})?"
 CARD = rf"(?<![\d-])(?:{CARD_GROUPS}|(?:{_CARDS}|\d{{13,19}})(?!\d))"
 #: How many digits follow the country code, where all numbers of a country have equally many.
 PHONE_DIGITS = {"1": 10, "7": 10, "27": 9, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "45": 8, "47": 8, "48": 9, "61": 9, "91": 10, "351": 9}
@@ -133,9 +134,9 @@ def _grouped_cards(value: Column, key: str) -> Column:
     def valid(part: Column) -> Column:
         return luhn_sum(F.regexp_replace(part, r"\D", "")) % 10 == 0
 
-    def step(state: Column, i: Column) -> Column:
-        at = i * 5 + 1
-        short, long = F.substr(value, at, F.lit(19)), F.substr(value, at)
+    def step(groups: Column, state: Column, i: Column) -> Column:
+        ahead = F.array_join(F.slice(groups, i + 1, F.lit(6)), "")
+        short, long = F.substr(ahead, F.lit(1), F.lit(19)), F.substr(ahead, F.lit(1), F.lit(24))  # 23 characters only at the end
         size = (
             F.when(state["skip"] > 0, 0)
             .when((F.length(short) == 19) & valid(short), 4)
@@ -144,15 +145,25 @@ def _grouped_cards(value: Column, key: str) -> Column:
         )
         new = (
             F.when(size == 0, "")
-            .when(size == 4, F.concat(_card(short, key), F.substr(value, at + 19, F.lit(1))))
+            .when(size == 4, F.concat(_card(short, key), F.substr(ahead, F.lit(20), F.lit(1))))
             .when(size == 5, _card(long, key))
-            .otherwise(F.substr(value, at, F.lit(5)))
+            .otherwise(groups[i])
         )
         skip = F.when(size == 0, state["skip"] - 1).otherwise(size - 1)
-        return F.struct(F.concat(state["text"], new).alias("text"), skip.alias("skip"))
+        # Each step copies the text it adds to, so a full part is put aside.
+        full = F.length(state["text"]) > 1000
+        done = F.when(full, F.concat(state["done"], F.array(state["text"]))).otherwise(state["done"])
+        text = F.when(full, new).otherwise(F.concat(state["text"], new))
+        return F.struct(done.alias("done"), text.alias("text"), skip.alias("skip"))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("skip"))
-    return F.aggregate(F.sequence(F.lit(0), F.floor((F.length(value) - 1) / 5).cast("int")), start, step)["text"]
+    start = F.struct(F.array().cast("array<string>").alias("done"), F.lit("").alias("text"), F.lit(0).alias("skip"))
+
+    def replaced(groups: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.size(groups) - 1)
+        return F.aggregate(steps, start, partial(step, groups), lambda end: F.concat(F.array_join(end["done"], ""), end["text"]))
+
+    # Inside a lambda the groups are split off once, not at every step.
+    return F.transform(F.array(F.regexp_extract_all(value, F.lit(r"\d+[ -]?"), 0)), replaced)[0]
 
 
 def _date(value: Column, key: str) -> Column:

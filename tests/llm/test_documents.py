@@ -196,3 +196,17 @@ def test_empty_and_null_tables(spark):
     assert pseudonyms.pseudonymise(empty, "key").count() == 0
     assert fingerprints.with_fingerprints(empty).count() == 0
     assert decontamination.contamination(empty, spark.createDataFrame([(1, "a b")], "item_id int, text string")).count() == 0
+
+
+def test_pseudonyms_of_very_long_values(spark):
+    # Made-up values: a domain of 100,000 labels, and card numbers around 20,000 groups of digits and behind a long word.
+    card_number = "4111 1111 1111 1111"
+    domain = "a@" + "b." * 100_000 + "c"
+    groups = " ".join([card_number, *(f"{n % 10_000:04d}" for n in range(20_000)), card_number])
+    word = "x" * 10_000_000
+    texts = [card_number, "a@b.c", domain, groups, f"{word} {card_number}"]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), DOCS), "key").collect()
+    card, mail, long_mail, cards, last = (r.text for r in sorted(rows, key=lambda r: r.doc_id))
+    assert long_mail == mail[0] + domain[1:]
+    assert cards.startswith(card) and len(cards) == len(groups) and cards != groups
+    assert last == f"{word} {card}"
