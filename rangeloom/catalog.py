@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rangeloom.functions import generators as G
 from rangeloom.operators import audit, id_sets, requests, runs, state, verify
 from rangeloom.operators.batch import generate_batch, id_range, stamp, typed_batch, with_generated_columns
-from rangeloom.plans import batches, clustering, load, recovery, serving
+from rangeloom.plans import batches, clustering, load, recovery, renumber, serving
 from rangeloom.sources.scratch import new_location
 from rangeloom.sources.tables import TableRef, parquet_table, read_parquet_table, read_table, sql_over_view, write_table
 
@@ -252,6 +252,12 @@ def copy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.copy_table(spark, parquet_table(tables_dir, "random_data"), TableRef(new_location(spark, "copy")))
 
 
+def resolve_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The target table rewritten so that every row has an ID of its own; later writers' rows move behind the highest ID."""
+    out = TableRef(new_location(spark, "resolved-ids"))
+    return renumber.resolve_id_conflicts(spark, table_scan(spark, tables_dir), _table(spark, tables_dir, "load_runs"), out)
+
+
 def clustered_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target table rewritten so that ranges of IDs and of load times touch few files; one row per file."""
     return clustering.write_clustered(table_scan(spark, tables_dir), TableRef(new_location(spark, "clustered")), files=64)
