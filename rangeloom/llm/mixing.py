@@ -55,23 +55,28 @@ def word_model(docs: DataFrame, label: str, max_docs: int = 20_000, max_words: i
 
 
 def memberships(docs: DataFrame, model: DataFrame, prior: list[float]) -> DataFrame:
-    """``doc_id``, ``text_key``, ``tokens`` and the domains' posteriors ``p0``, ``p1``, ... per distinct document.
+    """``doc_id``, ``text_key``, ``tokens``, ``rows`` and the domains' posteriors ``p0``, ``p1``, ... per distinct document.
 
-    A text without known words has the domains' overall shares.
+    ``rows`` tells how many rows hold the document; its words are scored once. A
+    text without known words has the domains' overall shares.
     """
     keyed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), _words(F.col("text")).alias("words"))
     sizes = keyed.select("doc_id", "text_key", F.size("words").cast("long").alias("tokens"), F.explode_outer("words").alias("word"))
     n = range(len(prior))
+    rows = F.col("rows")
     scores = (
         sizes.join(F.broadcast(model), "word", "left")
         .groupBy("doc_id", "text_key", "tokens")
-        .agg(*(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"s{i}") for i in n))
-        .select("doc_id", "text_key", "tokens", *((F.col(f"s{i}") + prior[i]).alias(f"s{i}") for i in n))
+        .agg(
+            F.round(F.count("*") / F.greatest("tokens", F.lit(1))).cast("long").alias("rows"),
+            *(F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"s{i}") for i in n),
+        )
+        .select("doc_id", "text_key", "tokens", "rows", *((F.col(f"s{i}") / rows + prior[i]).alias(f"s{i}") for i in n))
     )
     most = F.greatest(*(f"s{i}" for i in n)) if len(prior) > 1 else F.col("s0")
     odds = [F.exp(F.col(f"s{i}") - most) for i in n]
     total = sum(odds[1:], odds[0])
-    return scores.select("doc_id", "text_key", "tokens", *((odds[i] / total).alias(f"p{i}") for i in n))
+    return scores.select("doc_id", "text_key", "tokens", "rows", *((odds[i] / total).alias(f"p{i}") for i in n))
 
 
 def fit_rates(members: DataFrame, targets: list[float], tolerance: float = 2e-4, max_steps: int = 40, pull: float = 1e-3) -> Column:
@@ -112,8 +117,8 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float] | None = None, label
     with is an error. Returns ``doc_id``, ``text_key``, ``tokens``,
     ``domains`` (posterior by domain), ``rate`` and ``copies``: the rate rounded
     up or down by a hash of the document, so that it holds on average. Rows that
-    repeat an id with the same text are one document and share a row. If no document
-    has a label, all rates are 1.
+    repeat an id with the same text are one document and share a row; its tokens
+    weigh as often as it is stored. If no document has a label, all rates are 1.
     """
     domains, prior, model = word_model(docs, label)
     missing = sorted(d for d, weight in (targets or {}).items() if weight > 0 and d not in domains)
@@ -124,7 +129,8 @@ def mixing_rates(docs: DataFrame, targets: dict[str, float] | None = None, label
     weights = [float((targets or {}).get(d, 0.0 if targets else 1.0)) for d in domains]
     total = sum(weights) or 1.0
     members = stored(memberships(docs, model, prior), "memberships")
-    rate = fit_rates(members, [w / total for w in weights])
+    # Every row of a document is used at its rate.
+    rate = fit_rates(members.withColumn("tokens", F.col("tokens") * F.col("rows")), [w / total for w in weights])
     posterior = F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*(F.col(f"p{i}") for i in range(len(domains)))))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text_key"), 11) / float(1 << 53)
     return members.select("doc_id", "text_key", "tokens", posterior.alias("domains"), rate.alias("rate")).withColumn(

@@ -198,6 +198,16 @@ def test_empty_and_null_tables(spark):
     assert decontamination.contamination(empty, spark.createDataFrame([(1, "a b")], "item_id int, text string")).count() == 0
 
 
+def test_mixing_weighs_documents_by_how_often_they_are_stored(spark):
+    # Made-up texts of two languages; those of the second are stored three times.
+    texts = {"en": "the house and the river", "de": "das haus und der fluss"}
+    rows = [(i, f"{texts[lang]} {i}", lang) for i, lang in enumerate(["en", "de"] * 200)]
+    docs = spark.createDataFrame(rows + [r for r in rows if r[2] == "de"] * 2, "doc_id long, text string, lang string")
+    used = docs.join(mixing.mixing_rates(docs).select("doc_id", "tokens", "rate"), "doc_id")
+    tokens = {r.lang: r.tokens for r in used.groupBy("lang").agg(F.sum(F.col("rate") * F.col("tokens")).alias("tokens")).collect()}
+    assert tokens["de"] / sum(tokens.values()) == pytest.approx(0.5, abs=0.01)
+
+
 def test_pseudonyms_of_very_long_values(spark):
     # Made-up values: a domain of 100,000 labels, and card numbers around 20,000 groups of digits and behind a long word.
     card_number = "4111 1111 1111 1111"
