@@ -36,6 +36,8 @@ GRAM = 16
 #: Bytes of text in a shard, and in one suffix array.
 SHARD_BYTES = 4 << 20
 ARRAY_BYTES = 2 << 20
+#: Small anchors share an array up to about this size, whose numbers fit a processor's cache.
+PACK_BYTES = 1 << 18
 _BLOCK = 1 << 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -212,24 +214,41 @@ class SortedStrings:
         return flags
 
 
-def repeated_starts(runs: list[bytes], docs: np.ndarray, width: int, array_bytes: int = ARRAY_BYTES) -> list[np.ndarray]:
+def repeated_starts(
+    runs: list[bytes], docs: np.ndarray, width: int, array_bytes: int = ARRAY_BYTES, anchors: np.ndarray | None = None
+) -> list[np.ndarray]:
     """For each run, the starts whose ``width`` bytes also start in a run of a smaller document.
 
-    Runs are sorted in arrays of about ``array_bytes``, which are then matched pairwise.
+    ``anchors`` holds the anchor of each run, equal ones side by side. Equal
+    strings have equal anchors, so an array takes whole anchors until it is full
+    and needs no other array. Only the runs of an anchor with more than
+    ``array_bytes`` are spread over several arrays, which are matched pairwise.
     """
-    cut = (np.cumsum([len(r) + 1 for r in runs]) - 1) // array_bytes
-    parts = [np.flatnonzero(cut == c) for c in np.unique(cut)]
-    arrays = [SortedStrings([runs[i] for i in part], docs[part], width) for part in parts]
-    for one in arrays:
-        for other in arrays:
-            if one is not other:
-                one.merge(other)
-    found = []
-    for part, array in zip(parts, arrays):
-        flags, at = array.repeated(), 0
-        for i in part:
-            found.append(flags[at : at + len(runs[i]) - width + 1])
-            at += len(runs[i]) + 1
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs)) + 1
+    begins = np.cumsum(sizes) - sizes
+    new = np.zeros(len(runs), bool)
+    new[:1] = True
+    if anchors is not None:
+        new[1:] = anchors[1:] != anchors[:-1]
+    heads, anchor = np.flatnonzero(new), np.cumsum(new) - 1
+    large = np.add.reduceat(sizes, heads)[anchor] > array_bytes
+    inside = begins - begins[heads][anchor]
+    # Runs that may hold equal strings form a family; its pieces become arrays.
+    family = np.where(large, anchor, -1 - (begins - inside) // PACK_BYTES)
+    piece = np.where(large, inside // array_bytes, 0)
+    found: list[np.ndarray] = []
+    for members in np.split(np.arange(len(runs)), np.flatnonzero(np.diff(family)) + 1):
+        parts = np.split(members, np.flatnonzero(np.diff(piece[members])) + 1)
+        arrays = [SortedStrings([runs[i] for i in part], docs[part], width) for part in parts]
+        for one in arrays:
+            for other in arrays:
+                if one is not other:
+                    one.merge(other)
+        for part, array in zip(parts, arrays):
+            flags, at = array.repeated(), 0
+            for i in part:
+                found.append(flags[at : at + len(runs[i]) - width + 1])
+                at += len(runs[i]) + 1
     return found
 
 
@@ -327,7 +346,8 @@ def _compare_bucket(rows: list[tuple], width: int) -> Iterator[pa.RecordBatch]:
     contested = first[~alone]
     runs = [texts[source[i]][offset[i] : offset[i] + sizes[i]].tobytes() for i in contested.tolist()]
     flags: list[np.ndarray | None] = [None] * len(first)
-    for k, found in zip(np.flatnonzero(~alone).tolist(), repeated_starts(runs, doc[contested], width) if runs else []):
+    starts_found = repeated_starts(runs, doc[contested], width, anchors=anchor[contested]) if runs else []
+    for k, found in zip(np.flatnonzero(~alone).tolist(), starts_found):
         flags[k] = found if found.any() else None
     out: dict[int, list[tuple[int, np.ndarray]]] = {}
     for i, k, later in zip(sort.tolist(), equal.tolist(), (doc[sort] > doc[first][equal]).tolist()):

@@ -167,6 +167,18 @@ def test_arrays_are_matched_by_binary_search():
         assert [f.tolist() for f in passages.repeated_starts(runs, docs, 12, size)] == expected
 
 
+def test_anchors_keep_to_their_own_arrays(monkeypatch):
+    rng = random.Random(3)
+    anchors = np.sort(rng.choices(range(9), [40, 9, 1, 1, 1, 1, 1, 1, 1], k=80))
+    runs = [f"{a}{rng.choice('xy') * 3}{a}{'z' * rng.randint(7, 11)}".encode() for a in anchors]
+    docs = np.array([rng.randint(0, 20) for _ in runs])
+    together = [f.tolist() for f in passages.repeated_starts(runs, docs, 12)]
+    monkeypatch.setattr(passages, "PACK_BYTES", 50)
+    for size in (60, 200, 1 << 20):
+        # Strings that begin behind the leading digit still hold the second one, so anchors share none.
+        assert [f.tolist() for f in passages.repeated_starts(runs, docs, 12, size, anchors)] == together
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(empty).count() == 0
