@@ -13,11 +13,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rangeloom.functions import generators as G
 from rangeloom.operators import audit, id_sets, requests, runs, state, verify
 from rangeloom.operators.batch import generate_batch, id_range, stamp, typed_batch, with_generated_columns
-from rangeloom.plans import batches, clustering, load, recovery, renumber, serving
+from rangeloom.plans import batches, clustering, load, recovery, renumber, serving, twin
 from rangeloom.sources.scratch import new_location
 from rangeloom.sources.tables import TableRef, parquet_table, read_parquet_table, read_table, sql_over_view, write_table
 
@@ -382,6 +383,24 @@ def request_service_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.service_lag(_table(spark, tables_dir, "load_requests"), _table(spark, tables_dir, "load_runs"))
 
 
+# --- invented tables ----------------------------------------------------------------------------
+
+
+def order_line_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, price, rebate, return flag and ship date of every order line."""
+    return _table(spark, tables_dir, "lineitem").select(
+        F.col("l_quantity").cast("double").alias("quantity"),
+        F.col("l_extendedprice").cast("double").alias("price"),
+        (F.col("l_extendedprice") * F.col("l_discount")).cast("double").alias("rebate"),
+        F.col("l_returnflag").alias("flag"),
+        F.col("l_shipdate").cast("date").alias("ship_date"),
+    )
+
+
+def synthetic_twin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many invented order lines as there are real ones, distributed and correlated like them."""
+    return twin.synthetic_twin(order_line_values(spark, tables_dir), SEED)
+
 
 # Expected results as DuckDB SQL for the key-based generators and stamps, whose values are fixed by formula.
 
