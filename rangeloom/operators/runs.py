@@ -114,15 +114,17 @@ def duration_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def overlapping_runs(runs: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def overlapping_runs(runs: DataFrame, bucket_seconds: int = 3600, open_splits: int = 32) -> DataFrame:
     """Pairs of runs on the same target whose spans ``[started_at, finished_at]`` share an instant.
 
-    Runs are matched through fixed time buckets: a run is listed
+    Ended runs are matched through fixed time buckets: a run is listed
     in every bucket its span touches, pairs meet in a shared bucket, and a
     pair is kept only in the bucket holding the later of the two starts, so
     each pair appears once and only runs near each other in time are
-    compared. A run without an end lasts until the latest time in the table. A
-    span that ends before it starts holds no instant and overlaps nothing.
+    compared. A run without an end overlaps every run that is still going when it
+    starts or begins later, so it needs no buckets; the other runs of its target
+    are dealt into ``open_splits`` parts to meet it. A span that ends before it
+    starts holds no instant and overlaps nothing.
     """
     r = distinct_runs(runs).select(
         "run_id",
@@ -132,27 +134,34 @@ def overlapping_runs(runs: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
         F.unix_micros("finished_at").alias("_e"),
     )
     width = bucket_seconds * 1_000_000
-    latest = r.agg(F.max(F.greatest("_s", "_e"))).first()[0]
-    r = r.withColumn("_e", F.coalesce("_e", F.lit(latest).cast("long")))
-    spread = r.where(F.col("_e") >= F.col("_s")).withColumn(
-        "_bucket", F.explode(F.sequence(F.floor(F.col("_s") / width), F.floor(F.col("_e") / width)))
-    )
-    a = spread.alias("a")
-    b = spread.alias("b")
-    return a.join(
-        b,
+    ended = r.where(F.col("_e") >= F.col("_s"))
+    unended = r.where("_e IS NULL AND _s IS NOT NULL")
+    spread = ended.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col("_s") / width), F.floor(F.col("_e") / width))))
+    near = spread.alias("a").join(
+        spread.alias("b"),
         (F.col("a.target_table") == F.col("b.target_table"))
         & (F.col("a._bucket") == F.col("b._bucket"))
         & (F.col("a.run_id") < F.col("b.run_id"))
         & (F.col("a._s") <= F.col("b._e"))
         & (F.col("b._s") <= F.col("a._e"))
         & (F.floor(F.greatest(F.col("a._s"), F.col("b._s")) / width) == F.col("a._bucket")),
-    ).select(
-        F.col("a.run_id").alias("run_a"),
-        F.col("b.run_id").alias("run_b"),
+    )
+    split = F.pmod(F.xxhash64("run_id"), F.lit(open_splits))
+    others = ended.unionByName(unended).withColumn("_split", split)
+    still_open = unended.withColumn("_split", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(open_splits - 1).cast("long"))))
+    late = still_open.alias("a").join(
+        others.alias("b"),
+        (F.col("a.target_table") == F.col("b.target_table"))
+        & (F.col("a._split") == F.col("b._split"))
+        & F.when(F.col("b._e").isNull(), F.col("a.run_id") < F.col("b.run_id")).otherwise(F.col("b._e") >= F.col("a._s")),
+    )
+    pair = [
+        F.least("a.run_id", "b.run_id").alias("run_a"),
+        F.greatest("a.run_id", "b.run_id").alias("run_b"),
         F.col("a.target_table").alias("target_table"),
         _same_start(F.col("a.start_id"), F.col("b.start_id")),
-    )
+    ]
+    return near.select(*pair).unionByName(late.select(*pair))
 
 
 def _same_start(a: Column, b: Column) -> Column:
