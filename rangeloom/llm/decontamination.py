@@ -17,7 +17,7 @@ from rangeloom.llm.tables import join_by_text, stored, text_key
 #: Everything in ASCII that is neither a digit nor a letter separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW_WORDS = 13
-#: Up to this many window hashes (16 bytes each) are broadcast; beyond, Spark picks the join.
+#: Up to this many window hashes (16 bytes each) are broadcast; beyond, the word positions are shuffled to them.
 BROADCAST_WINDOWS = 4_000_000
 
 
@@ -71,26 +71,32 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
     # A window has between 1 and ``window_words`` words, so there are few sizes.
     sizes = sorted(row["size"] for row in windows.select("size").distinct().collect())
     keys = windows.select("key").distinct()
-    if keys.count() <= BROADCAST_WINDOWS:
-        keys = F.broadcast(keys)
     words = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), normalised_words(F.col("text")).alias("w"))
     places = words.select("*", F.posexplode("w").alias("at", "_word")).drop("_word")
     if len(sizes) == 1:
         places = places.withColumn("size", F.lit(sizes[0]))
     else:
         places = places.withColumn("size", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")))
-    likely = (
-        places.where("at + size <= size(w)")
-        .withColumn("key", _window_key(F.col("w"), F.col("at"), F.col("size")))
-        .join(keys, "key", "left_semi")
-        .select(
-            "doc_id",
-            "text_key",
-            F.size("w").cast("long").alias("n_words"),
-            "at",
-            "size",
-            F.array_join(F.slice("w", F.col("at") + 1, F.col("size")), " ").alias("window"),
+    keyed = places.where("at + size <= size(w)").withColumn("key", _window_key(F.col("w"), F.col("at"), F.col("size")))
+    if keys.count() <= BROADCAST_WINDOWS:
+        hits = keyed.join(F.broadcast(keys), "key", "left_semi")
+    else:
+        # Positions travel without their words; the few that hit are taken back to the text.
+        spots = (
+            keyed.drop("w")
+            .join(keys, "key", "left_semi")
+            .groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+            .agg(F.collect_set(F.struct("at", "size")).alias("spots"))
         )
+        same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
+        hits = words.join(spots, same).select("doc_id", "text_key", "w", F.inline("spots"))
+    likely = hits.select(
+        "doc_id",
+        "text_key",
+        F.size("w").cast("long").alias("n_words"),
+        "at",
+        "size",
+        F.array_join(F.slice("w", F.col("at") + 1, F.col("size")), " ").alias("window"),
     )
     return (
         likely.join(windows.select("size", "window", "items"), ["size", "window"])

@@ -84,7 +84,7 @@ def brute_contamination(text, items):
     return len(own), len(hit), len(found), ids, bool(hit) and 20 * len(hit) >= len(own)
 
 
-def test_contamination(spark):
+def test_contamination(spark, monkeypatch):
     rng = random.Random(4)
     vocabulary = ["The", "a", "É", "é", "x1", "to-be", "END.", "ß"]
     items = [(i, " ".join(rng.choices(vocabulary, k=n))) for i, n in enumerate([20, 16, 13, 5, 3, 0])] + [(10, None)]
@@ -99,6 +99,10 @@ def test_contamination(spark):
     rows = spark.createDataFrame(docs, DOCS)
     got = {r.doc_id: tuple(r)[1:] for r in decontamination.contamination(rows, benchmark).collect()}
     assert got == {i: brute_contamination(t, items) for i, t in docs}
+    with monkeypatch.context() as patch:  # more windows than may be broadcast
+        patch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+        twice = decontamination.contamination(rows.union(rows), benchmark).collect()
+    assert len(twice) == 2 * len(docs) and {r.doc_id: tuple(r)[1:] for r in twice} == got
     clashing = rows.withColumns({"text_key": F.lit(1), "n_hit": F.lit(2), "w": F.lit(3)})
     kept = decontamination.without_contaminated(clashing, benchmark)
     assert kept.columns == clashing.columns
