@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from rangeloom.llm.samples import fold, labelled_sample
 
 WORD = re.compile(r"[^\W\d_]+")
-STEM = 4
+#: Lengths of the stems that stand for a word beside itself.
+STEMS = (3, 5)
 SENTENCE = re.compile(r"(?<=[.!?])\s+|\n")
 
 # Names of groups that may replace each other in a sentence.
@@ -44,11 +45,11 @@ IDENTITY_TERMS = (
 def words(text: str | None) -> set[str]:
     """The distinct lower-case words of a text, and their stems.
 
-    A stem is the beginning of a word, followed by a hyphen; it carries over to
-    inflected forms that no labelled text holds.
+    A stem is the beginning of a word, followed by a hyphen. It carries over to
+    inflected forms that no labelled text holds, and adds up what rare forms say.
     """
     own = set(WORD.findall((text or "").lower()))
-    return own | {w[:STEM] + "-" for w in own if len(w) >= STEM}
+    return own.union(*({w[:n] + "-" for w in own if len(w) >= n} for n in STEMS))
 
 
 def counterfactuals(text: str) -> list[tuple[set[str], set[str]]]:
@@ -65,7 +66,7 @@ def counterfactuals(text: str) -> list[tuple[set[str], set[str]]]:
 
 
 def fit(
-    texts: list[str], labels: list[int], min_docs: int = 5, min_z: float = 8.0, penalty: float = 10.0, steps: int = 600
+    texts: list[str], labels: list[int], min_docs: int = 5, min_z: float = 5.0, penalty: float = 10.0, steps: int = 600
 ) -> tuple[float, dict[str, float]]:
     """Fit the bias and the word weights.
 

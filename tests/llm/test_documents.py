@@ -147,6 +147,15 @@ def test_toxicity_ignores_who_is_mentioned(spark):
     assert toxicity.without_toxic(rows.withColumn("toxicity", F.lit("own")), table).columns == ["doc_id", "text", "toxicity"]
 
 
+def test_toxic_documents_of_the_held_out_fold_are_found(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    truth = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    held = toxicity.toxicity_scores(docs, labels).where("held_out").join(truth, "doc_id")
+    counts = {(r.toxic, r.predicted): r["count"] for r in held.groupBy("toxic", "predicted").count().collect()}
+    assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts.get((1, 0), 0))
+    assert counts.get((0, 1), 0) <= 0.01 * counts[0, 0]
+
+
 def test_quality_of_held_out_documents(spark):
     rng = random.Random(7)
     texts, junk = labelled(rng, lambda t: t.replace(" ", "$$ ### "))
