@@ -25,8 +25,8 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 @contextmanager
-def _state_with_timers(spark: SparkSession):
-    """Start queries with the state store that supports timers; the session's own choice is put back afterwards."""
+def state_by_key(spark: SparkSession):
+    """Start queries with the state store that supports stateful processors; the session's own choice is put back afterwards."""
     before = spark.conf.get(_STATE_STORE, None)
     spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
@@ -161,7 +161,7 @@ def _start(events: DataFrame, key: str, processor: StatefulProcessor, answer: st
     found = events.groupBy(key).transformWithState(processor, answer, "Append", "EventTime")
     times = {"started": "started_at", "stalled": "stalled_at", "received": "received_at"}
     named = found.select(*[F.timestamp_micros(c).alias(times[c]) if c in times else c for c in found.columns])
-    with _state_with_timers(events.sparkSession):
+    with state_by_key(events.sparkSession):
         return named.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**trigger_options(every)).start(out)
 
 

@@ -47,6 +47,37 @@ def test_request_stream_matches_batch_plan(spark, data_dir, scratch):
     assert got == expected
 
 
+def test_requests_are_served_without_reading_the_ledger(spark, scratch):
+    # Made-up requests (id, minute, rows), one file per micro-batch; the second file loads nothing new.
+    files = [[(1, 0, 5), (2, 1, 3), (1, 2, 9)], [(1, 3, 7), (2, 1, 3)], [(3, 4, 4), (2, 5, 8)]]
+    for rows in files:
+        asked = spark.createDataFrame(rows, "request_id long, minute int, num_rows long")
+        at = F.timestamp_seconds(F.lit(1_750_000_000) + F.col("minute") * 60)
+        known = {"requested_at": at, "received_at": at, "env": F.lit("prod"), "dataset": F.lit("d"), "table_name": F.lit("t"), "op_type": F.lit(1)}
+        full = asked.withColumns(known)
+        full = full.select(*[F.col(f.name) if f.name in full.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in requests.REQUEST_SCHEMA])
+        full.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+
+    class LedgerGone(requests.RequestBatchHandler):
+        """Keeps each micro-batch's ledger in a folder of its own, so that no other one can read it."""
+
+        def __call__(self, batch, batch_id):
+            self.folder = f"{self.warehouse}/ledger-{batch_id}"
+            super().__call__(batch, batch_id)
+
+        @property
+        def ledger_path(self):
+            return self.folder
+
+    settings = spark.createDataFrame(
+        [("prod", 1, "GCPVariables", "numRows", "10")], "env string, line_no int, section string, name string, value string"
+    )
+    handler = LedgerGone(settings, f"{scratch}/warehouse")
+    requests.start_request_service(spark, f"{scratch}/landing", handler, f"{scratch}/checkpoint").awaitTermination()
+    ledger = [r for i in (0, 2) for r in spark.read.parquet(f"{scratch}/warehouse/ledger-{i}").collect()]
+    assert sorted((r.request_id, r.outcome, r.start_id, r.end_id) for r in ledger) == [(1, "loaded", 1, 6), (2, "loaded", 6, 9), (3, "loaded", 9, 13)]
+
+
 def test_running_rows_per_day_match_batch(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     table = read_parquet_table(spark, tables, "random_data")
