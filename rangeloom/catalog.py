@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangeloom.functions import generators as G
-from rangeloom.operators import audit, id_sets, requests, runs, state, verify
+from rangeloom.operators import audit, id_sets, id_sketches, requests, runs, state, verify
 from rangeloom.operators.batch import generate_batch, id_range, stamp, typed_batch, with_generated_columns
 from rangeloom.plans import batches, clustering, load, recovery, renumber, serving, twin
 from rangeloom.sources.scratch import new_location
@@ -161,6 +161,13 @@ def load_id_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return id_sets.daily_id_counts(read_table(spark, stored))
 
 
+def load_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated IDs that each load and the next one share or do not, from one stored sketch per load."""
+    stored = TableRef(new_location(spark, "load-id-sketches"))
+    write_table(id_sketches.id_sketches(table_scan(spark, tables_dir)), stored, "errorifexists")
+    return id_sketches.changes_between_loads(read_table(spark, stored))
+
+
 def format_load_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each load time in the loader's log pattern."""
     return audit.load_times(table_scan(spark, tables_dir))
