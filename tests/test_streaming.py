@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rangeloom.operators.requests import REQUEST_COLUMNS, validated_requests
 from rangeloom.plans.batches import assign_intervals
 from rangeloom.sources.tables import read_parquet_table
-from rangeloom.streaming import counts, requests
+from rangeloom.streaming import commits, counts, requests
 
 
 def _land(df, order_col, folder, parts=4):
@@ -78,6 +78,20 @@ def test_requests_are_served_without_reading_the_ledger(spark, scratch):
     assert sorted((r.request_id, r.outcome, r.start_id, r.end_id) for r in ledger) == [(1, "loaded", 1, 6), (2, "loaded", 6, 9), (3, "loaded", 9, 13)]
 
 
+def test_served_targets_shuffle_no_single_ids(spark, scratch):
+    # Two micro-batches of made-up rows; IDs 1 to 10,000 of "a" were stored twice, and "b" holds nothing.
+    for batch_id, last in ((0, 10_000), (1, 90_000)):
+        attempt = commits.new_attempt()
+        rows = spark.range(1, last + 1).select(F.col("id").cast("int").alias("ID"), F.lit("a").alias("target"), F.lit(batch_id).alias("batch_id"))
+        commits.append_attempt(rows, f"{scratch}/data", attempt, ["target", "batch_id"])
+        ledger = spark.createDataFrame([("a", "loaded", last, batch_id), ("b", "not_append", 5, batch_id)], "target string, outcome string, num_rows long, batch_id long")
+        commits.append_attempt(ledger, f"{scratch}/ledger", attempt, ["batch_id"])
+        commits.mark_committed(spark, f"{scratch}/commits", {"batch_id": batch_id}, attempt)
+    served = requests.served_targets(spark, scratch)
+    assert sorted(tuple(r) for r in served.collect()) == [("a", 2, 100_000, 1, 90_000, 90_000), ("b", 0, 0, None, None, 0)]
+    assert "count(distinct" not in served._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_running_rows_per_day_match_batch(spark, data_dir, scratch):
     tables = os.path.join(data_dir, "sf0.001")
     table = read_parquet_table(spark, tables, "random_data")
