@@ -78,6 +78,21 @@ def test_requests_are_served_without_reading_the_ledger(spark, scratch):
     assert sorted((r.request_id, r.outcome, r.start_id, r.end_id) for r in ledger) == [(1, "loaded", 1, 6), (2, "loaded", 6, 9), (3, "loaded", 9, 13)]
 
 
+def test_state_has_no_more_partitions_than_tasks_run_at_once(spark, scratch):
+    spark.createDataFrame([(1,), (2,), (1,)], "request_id long").coalesce(1).write.parquet(f"{scratch}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start = requests.start_request_service
+        start(spark, f"{scratch}/landing", lambda batch, _: batch.write.parquet(f"{scratch}/new"), f"{scratch}/ck").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark.read.parquet(f"{scratch}/new").count() == 3
+    partitions = [name for name in os.listdir(f"{scratch}/ck/state/0") if name.isdigit()]
+    assert 0 < len(partitions) <= spark.sparkContext.defaultParallelism
+
+
 def test_served_targets_shuffle_no_single_ids(spark, scratch):
     # Two micro-batches of made-up rows; IDs 1 to 10,000 of "a" were stored twice, and "b" holds nothing.
     for batch_id, last in ((0, 10_000), (1, 90_000)):
