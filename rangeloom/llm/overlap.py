@@ -34,8 +34,10 @@ from rangeloom.llm.tables import stored
 HASHED_BYTES = 2_000_000
 #: Rows of one block of the product.
 BLOCK_ROWS = 1_000
-#: N-grams with these remainders of their hash, modulo 8, are counted over all documents.
+#: So many eighths of the n-grams, chosen by their hash, are counted over all documents.
 COUNTED = 3
+#: Bits that mark the keys whose rows are looked for; 8 MB, however many keys there are.
+KEY_BITS = 1 << 26
 #: 64-bit words of a set's marks.
 MARK_WORDS = 8
 
@@ -122,12 +124,12 @@ def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def with_shingles(docs: DataFrame, words: int, counted_only: bool, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def with_shingles(docs: DataFrame, words: int, eighths: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, n, set_key, marks, grams)`` per row of ``docs``.
 
     ``n`` is the size of the text's set of shingles and ``set_key`` a hash of
     the set, null if it is empty. ``grams`` holds the hashes in the set; or only
-    those that are counted over all documents, and then ``marks`` is empty.
+    so many ``eighths`` of all possible ones, and then ``marks`` is empty.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,9 +143,9 @@ def with_shingles(docs: DataFrame, words: int, counted_only: bool, id_col: str =
                 sizes = np.diff(ends, prepend=0)
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(grams ^ np.uint64(_STEP)))))
                 keys = _mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
-                marks = parity_marks(grams, ends)[:, : 0 if counted_only else MARK_WORDS]
-                if counted_only:
-                    kept = (grams & np.uint64(7)) < COUNTED
+                marks = parity_marks(grams, ends)[:, : 0 if eighths < 8 else MARK_WORDS]
+                if eighths < 8:
+                    kept = (grams & np.uint64(7)) < eighths
                     ends = np.concatenate(([0], np.cumsum(kept)))[ends]
                     grams = grams[kept]
                 lists = pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32), pa.array(grams.view(np.int64)))
@@ -162,14 +164,36 @@ def with_shingles(docs: DataFrame, words: int, counted_only: bool, id_col: str =
     return rows.mapInArrow(batches, f"doc_id {kind}, n long, set_key long, marks array<long>, grams array<long>")
 
 
-def _sets_with_partners(sets: DataFrame, percent: int) -> DataFrame:
+def rows_with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the only column of ``keys``, and a few others; null is a key too.
+
+    Every task gets a bitmap of the keys' hashes, whose size is bounded, so that
+    wide rows are found without being shuffled. An exact join can follow.
+    """
+    block_bits = 8 * 4096  # what one bitmap of Spark holds
+
+    def place(column: str) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(column), F.lit(KEY_BITS))
+        return F.floor(slot / block_bits), slot % block_bits
+
+    block, bit = place(keys.columns[0])
+    marked = keys.select(block.alias("_block"), bit.alias("_bit")).repartition("_block")
+    bitmaps = marked.groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_bitmap"))
+    block, bit = place(key)
+    byte = F.conv(F.hex(F.substr("_bitmap", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("_block", block).join(F.broadcast(bitmaps), "_block")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
+def _sets_with_partners(sets: DataFrame, counted: DataFrame, percent: int) -> DataFrame:
     """The distinct sets ``(set_key, n, doc_id)`` that may have a partner; ``doc_id`` is one document that has the set.
 
     A set can miss at most ``100 - percent`` percent of its n-grams in its
     partner, so those that no other set has must not be more than that.
+    ``counted`` holds the n-grams that are looked at.
     """
     distinct = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("n").alias("n"), F.min("doc_id").alias("doc_id"))
-    owners = sets.select("set_key", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
+    owners = counted.select("set_key", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
     alone = owners.where("set_key = other").groupBy("set_key").agg(F.count("*").alias("alone"))
     return distinct.join(alone, "set_key", "left").where(100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= percent * F.col("n")).drop("alone")
 
@@ -180,15 +204,14 @@ def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
     ``place`` is the n-gram's place in its set, from 0 on. N-grams that only one
     set has come first, and are left out.
     """
-    grams = sets.select("set_key", "n", F.explode("grams").alias("gram"))
+    grams = sets.select("set_key", F.explode("grams").alias("gram"))
     shared = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
     found = grams.join(shared, "gram")
     by_set = Window.partitionBy("set_key")
-    placed = found.withColumn(
-        "place", F.col("n") - F.count("*").over(by_set) + F.row_number().over(by_set.orderBy("sets", "gram")) - 1
-    )
-    first = placed.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
-    return first.join(sets.select("set_key", "marks"), "set_key").select("gram", F.col("set_key").alias("key"), "n", "marks", "place")
+    # Counted from the end of the set, since the n-grams left out come first.
+    placed = found.withColumn("left", F.count("*").over(by_set) - F.row_number().over(by_set.orderBy("sets", "gram")) + 1)
+    first = placed.join(sets.select("set_key", "n", "marks"), "set_key").where(100 * F.col("left") >= percent * F.col("n"))
+    return first.select("gram", F.col("set_key").alias("key"), "n", "marks", (F.col("n") - F.col("left")).alias("place"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -197,13 +220,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     A set that many pairs start with is copied, so that each copy meets at most
     a bounded number of them.
     """
+    pairs = stored(pairs, "pairs")
     load = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     dealt = pairs.join(load, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
     left = (
-        sets.join(load, F.col("set_key") == F.col("a"))
+        rows_with_keys(sets.select("set_key", "grams"), "set_key", pairs.select("a"))
+        .join(load, F.col("set_key") == F.col("a"))
         .select("a", F.col("grams").alias("grams_a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     )
-    right = sets.select(F.col("set_key").alias("b"), F.col("grams").alias("grams_b"))
+    right = rows_with_keys(sets.select(F.col("set_key").alias("b"), F.col("grams").alias("grams_b")), "b", pairs.select("b"))
     both = dealt.join(left, ["a", "block"]).join(right, "b")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return both.select("a", "b", common.alias("common"), (F.size("grams_a") + F.size("grams_b")).alias("sizes")).where(
@@ -289,12 +314,12 @@ def similar_documents(
     then only pairs across the groups found are left. Shingles and sets are told
     apart by 64-bit hashes.
     """
-    sets = stored(with_shingles(docs, words, True, id_col, text_col), "counted-shingles")
-    able = stored(_sets_with_partners(sets, percent), "sets-with-partners")
-    # A set whose documents have no id has no row to be read again by; null ids are therefore matched too.
-    owners = able.select(F.col("doc_id").alias("_owner")).distinct()
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(owners, F.col("doc_id").eqNullSafe(F.col("_owner")), "left_semi")
-    whole = with_shingles(texts, words, False).select("set_key", "n", "marks", "grams")
+    # The n-grams counted take about as much room as the texts, so they are made where they are needed and not stored.
+    sets = stored(with_shingles(docs, words, 0, id_col, text_col).select("doc_id", "n", "set_key"), "sets")
+    counted = with_shingles(docs, words, COUNTED, id_col, text_col)
+    able = stored(_sets_with_partners(sets, counted, percent), "sets-with-partners")
+    texts = rows_with_keys(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", able.select("doc_id"))
+    whole = with_shingles(texts, words).select("set_key", "n", "marks", "grams")
     whole = stored(whole.join(able.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]), "whole-sets")
 
     firsts = stored(_first_grams(whole, percent), "first-grams")

@@ -73,6 +73,38 @@ def test_shingle_overlap_of_odd_rows(spark):
     assert overlap.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_shingle_overlap_does_not_shuffle_texts(spark, monkeypatch, capsys):
+    plans, stored = {}, overlap.stored
+
+    def recorded(df, purpose):
+        capsys.readouterr()
+        df.explain()
+        plans[purpose] = capsys.readouterr().out
+        return stored(df, purpose)
+
+    monkeypatch.setattr(overlap, "stored", recorded)
+    docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g")], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with many documents
+    try:
+        assert [r.component_id for r in overlap.similar_documents(docs).collect()] == [1, 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    before_hashing = plans["whole-sets"].split("MapInArrow")[1]
+    assert "BroadcastHashJoin" in before_hashing and "SortMergeJoin" not in before_hashing.split("BroadcastExchange")[0]
+
+
+@pytest.mark.parametrize("bits", [1 << 15, 1 << 26])
+def test_rows_with_keys_are_all_found(spark, monkeypatch, bits):
+    monkeypatch.setattr(overlap, "KEY_BITS", bits)
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.lit("x").alias("wide"))
+    keys = rows.where("k IS NULL OR k % 40 = 0").select(F.col("k").alias("wanted"))
+    found = [r.k for r in overlap.rows_with_keys(rows, "k", keys.union(keys)).collect()]
+    assert len(found) == len(set(found)) and {None, *range(40, 20_000, 40)} <= set(found)
+    assert len(found) < 1_000
+    assert not overlap.rows_with_keys(rows, "k", keys.limit(0)).count()
+
+
 @pytest.fixture(scope="module")
 def tokenizer_files():
     folder = Path(os.environ["TOKENIZER_DIR"])
