@@ -3,17 +3,21 @@
 The corpus is cut into shards, files of whole documents. Every string of
 ``width`` bytes holds an anchor: the k-gram with the smallest hash inside it.
 Equal strings have equal anchors, so only strings whose anchor occurs in two
-documents can be repeated. These are dealt out by anchor, in runs that share
-one, and sorted in suffix arrays:
+documents can be repeated. They form runs that share one anchor. Shards send
+messages about them to buckets, which look after some anchors each:
+
+1. which anchors they have; the buckets tell which ones another shard has too;
+2. hashes of the runs with such anchors. A run that equals an earlier one is
+   repeated throughout, and one whose anchor has no other content needs no sorting;
+3. the text of the other runs, once per content. These are sorted in suffix arrays.
+
+So little text leaves its shard, however often a passage occurs. In the arrays:
 
 - suffixes are ordered by Larsson-Sadakane refinement, which doubles the length
   compared in each step and sorts only the groups that are still tied;
 - common prefixes of neighbours follow from Kasai's bound: one byte further on
   in the text, a common prefix is at most one byte shorter;
 - the sorted strings of several arrays are matched by binary search.
-
-Inside a shard, equal runs are represented by the earliest document, so a
-passage in very many documents is dealt out once per shard.
 """
 
 from __future__ import annotations
@@ -21,12 +25,15 @@ from __future__ import annotations
 import hashlib
 import secrets
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rangeloom.llm.tables import stored
@@ -252,26 +259,57 @@ def repeated_starts(
     return found
 
 
+def _by_bucket(anchor: np.ndarray, buckets: int) -> dict[int, np.ndarray]:
+    """For each bucket, the places of its anchors in ``anchor``."""
+    bucket = (anchor >> np.uint64(32)) % np.uint64(buckets)
+    sort = np.argsort(bucket, kind="stable")
+    parts = np.split(sort, np.flatnonzero(np.diff(bucket[sort])) + 1) if len(sort) else []
+    return {int(bucket[part[0]]): part for part in parts}
+
+
 class Shard:
-    """Whole documents in one file, and the runs in them that other documents may share."""
+    """Whole documents in one file, and what the buckets answered about their runs.
 
-    def __init__(self, folder: str, name: str) -> None:
+    ``answers`` holds packed flags by step and bucket. They follow the order in
+    which the shard's message of that step names its anchors or runs; a missing
+    answer stands for unset flags.
+    """
+
+    def __init__(self, folder: str, name: str, width: int, buckets: int, answers: dict[tuple[str, int], bytes]) -> None:
         store, base = fs.FileSystem.from_uri(folder)
         with store.open_input_file(f"{base}/{name}") as source:
             self.table = pq.read_table(source)
         texts = [t.as_buffer() for t in self.table["text"]]
         self.ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
         self.text = np.frombuffer(b"".join(texts), np.uint8)
-        self.order = self.table["place"].to_numpy()
-
-    def runs(self, width: int) -> None:
+        self.width, self.buckets, self.answers = width, buckets, answers
         self.first, self.stop, self.anchor, self.content = anchored_runs(self.text, self.ends, width)
-        self.doc = self.order[np.searchsorted(self.ends, self.first, "right")]
+        self.doc = self.table["place"].to_numpy()[np.searchsorted(self.ends, self.first, "right")]
+
+    def _answered(self, step: str, anchor: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The flags of all ``anchor`` places one after another; each place has ``size`` of them."""
+        begins = np.cumsum(size) - size
+        flags = np.zeros(int(size.sum()), bool)
+        for bucket, part in _by_bucket(anchor, self.buckets).items():
+            if packed := self.answers.get((step, bucket)):
+                span = size[part]
+                at = np.repeat(begins[part] - (np.cumsum(span) - span), span) + np.arange(int(span.sum()))
+                flags[at] = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(at)).astype(bool)
+        return flags
 
-    def shared_runs(self, width: int, shared: np.ndarray) -> None:
-        """Keep the runs with a shared anchor; ``group`` numbers equal ones, ``earliest`` is one per group."""
-        self.runs(width)
-        keep = np.isin(self.anchor, shared)
+    def anchors(self) -> dict[int, bytes]:
+        """The message of the first step: 32 bits of every anchor."""
+        distinct = np.unique(self.anchor)
+        return {b: distinct[part].astype(np.uint32).tobytes() for b, part in _by_bucket(distinct, self.buckets).items()}
+
+    def _keep_shared(self) -> None:
+        """Keep the runs whose anchor two documents have; ``group`` numbers equal ones, ``earliest`` is one per group."""
+        distinct, which = np.unique(self.anchor, return_inverse=True)
+        shared = self._answered("anchors", distinct, np.ones(len(distinct), np.int64))
+        sort = np.lexsort((self.doc, which))
+        same = which[sort][1:] == which[sort][:-1]
+        shared[which[sort][1:][same & (self.doc[sort][1:] != self.doc[sort][:-1])]] = True
+        keep = shared[which]
         for name in ("first", "stop", "anchor", "content", "doc"):
             setattr(self, name, getattr(self, name)[keep])
         sort = np.lexsort((self.doc, self.content, self.anchor))
@@ -282,29 +320,49 @@ class Shard:
         self.group = np.empty(len(sort), np.int64)
         self.group[sort] = np.cumsum(new) - 1
 
-
-    def covered(self, width: int, repeats: list[dict[str, bytes]]) -> np.ndarray:
-        """A flag per byte: it lies in a repeated string.
-
-        ``repeats`` holds what other shards showed about the earliest run of each
-        group. Its equals in later documents are repeated throughout.
-        """
+    def contents(self) -> dict[int, bytes]:
+        """The message of the second step: hashes and earliest document of each different run."""
+        self._keep_shared()
+        anchor, content, doc = (x[self.earliest] for x in (self.anchor, self.content, self.doc))
+        facts = np.stack([anchor.view(np.int64), content.view(np.int64), doc])
+        return {b: facts[:, part].tobytes() for b, part in _by_bucket(anchor, self.buckets).items()}
+
+    def _settle(self) -> None:
+        """Tell groups that an earlier document repeats throughout from those whose bytes must be compared."""
+        self._keep_shared()
+        anchor = self.anchor[self.earliest]
+        self.repeated, contested = self._answered("contents", anchor, np.full(len(anchor), 2)).reshape(-1, 2).T
+        self.open = np.flatnonzero(contested & ~self.repeated)
+
+    def texts(self) -> dict[int, bytes]:
+        """The message of the third step: the runs whose bytes must be compared."""
+        self._settle()
+        pick = self.earliest[self.open]
+        facts = np.stack([self.anchor[pick].view(np.int64), self.doc[pick], self.stop[pick] - self.first[pick]])
+        out = {}
+        for bucket, part in _by_bucket(self.anchor[pick], self.buckets).items():
+            at = pick[part]
+            runs = [self.text[a:b].tobytes() for a, b in zip(self.first[at], self.stop[at] + self.width - 1)]
+            out[bucket] = b"".join([len(part).to_bytes(8, "little"), facts[:, part].tobytes(), *runs])
+        return out
+
+    def covered(self) -> np.ndarray:
+        """A flag per byte: it lies in a repeated string."""
+        self._settle()
         sizes = self.stop - self.first
         group_size = sizes[self.earliest]
         offsets = np.cumsum(group_size) - group_size
-        flags = np.zeros(int(group_size.sum()), bool)
-        for part in repeats:
-            groups = np.frombuffer(part["groups"], np.int64)
-            span = group_size[groups]
-            bits = np.unpackbits(np.frombuffer(part["starts"], np.uint8), count=int(span.sum())).astype(bool)
-            flags[np.arange(len(bits)) + np.repeat(offsets[groups] - (np.cumsum(span) - span), span)] = bits
+        flags = np.repeat(self.repeated, group_size)
+        compared = np.zeros(len(group_size), bool)
+        compared[self.open] = True
+        flags[np.repeat(compared, group_size)] = self._answered("texts", self.anchor[self.earliest[self.open]], group_size[self.open])
         own = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         later = self.doc > self.doc[self.earliest][self.group]
         repeated = np.repeat(later, sizes) | flags[own + np.repeat(offsets[self.group], sizes)]
         starts = (own + np.repeat(self.first, sizes))[repeated]
         change = np.zeros(len(self.text) + 1, np.int32)
         change[starts] += 1  # every start occurs once
-        change[starts + width] -= 1
+        change[starts + self.width] -= 1
         return np.cumsum(change[:-1]) > 0
 
     def report(self, removed: np.ndarray, columns: list[str]) -> pa.RecordBatch:
@@ -324,11 +382,21 @@ class Shard:
         return pa.record_batch(values + ([pa.array(kept, pa.binary())] if "kept" in columns else []), columns)
 
 
-def _compare_bucket(rows: list[tuple], width: int) -> Iterator[pa.RecordBatch]:
-    """Find the repeated strings among the runs of one bucket, which ``repeated_passages`` dealt out."""
-    facts = [np.frombuffer(r[2], np.int64).reshape(5, -1) for r in rows]
-    source = np.repeat(np.arange(len(rows)), [f.shape[1] for f in facts])
-    group, anchor, content, doc, starts = np.concatenate(facts, axis=1)
+def _shared_anchors(messages: list[bytes], width: int) -> list[np.ndarray]:
+    """A flag per anchor: another shard has it too. A rare chance match only costs a comparison."""
+    keys = [np.frombuffer(m, np.uint32) for m in messages]
+    merged = np.concatenate(keys)
+    sort = np.argsort(merged, kind="stable")
+    same = merged[sort][1:] == merged[sort][:-1]
+    flags = np.zeros(len(merged), bool)
+    flags[sort[1:][same]] = flags[sort[:-1][same]] = True
+    return np.split(flags, np.cumsum([len(k) for k in keys])[:-1])
+
+
+def _equal_runs(messages: list[bytes], width: int) -> list[np.ndarray]:
+    """Two flags per run: an earlier document has an equal one; its anchor has other contents as well."""
+    facts = [np.frombuffer(m, np.int64).reshape(3, -1) for m in messages]
+    anchor, content, doc = np.concatenate(facts, axis=1)
     sort = np.lexsort((doc, content, anchor))
     a, c = anchor[sort], content[sort]
     fresh = np.ones(len(sort) + 1, bool)  # a new anchor
@@ -336,28 +404,33 @@ def _compare_bucket(rows: list[tuple], width: int) -> Iterator[pa.RecordBatch]:
     new = fresh[:-1].copy()  # a new run
     new[1:] |= c[1:] != c[:-1]
     equal = np.cumsum(new) - 1
-    first = sort[new]
-    # A run whose anchor has no other content needs no sorting: only its equals repeat it.
     heads = fresh[:-1][new]
     alone = heads & np.append(heads[1:], True)
-    texts = [np.frombuffer(pa.decompress(r[4], r[3], "zstd", asbytes=True), np.uint8) for r in rows]
-    sizes = starts + width - 1
-    offset = np.concatenate([np.cumsum(s) - s for s in np.split(sizes, np.cumsum([f.shape[1] for f in facts])[:-1])])
-    contested = first[~alone]
-    runs = [texts[source[i]][offset[i] : offset[i] + sizes[i]].tobytes() for i in contested.tolist()]
-    flags: list[np.ndarray | None] = [None] * len(first)
-    starts_found = repeated_starts(runs, doc[contested], width, anchors=anchor[contested]) if runs else []
-    for k, found in zip(np.flatnonzero(~alone).tolist(), starts_found):
-        flags[k] = found if found.any() else None
-    out: dict[int, list[tuple[int, np.ndarray]]] = {}
-    for i, k, later in zip(sort.tolist(), equal.tolist(), (doc[sort] > doc[first][equal]).tolist()):
-        found = np.ones(int(starts[i]), bool) if later else flags[k]
-        if found is not None:
-            out.setdefault(int(source[i]), []).append((int(group[i]), found))
-    for row, found in out.items():
-        groups = np.array([g for g, _ in found], np.int64).tobytes()
-        bits = np.packbits(np.concatenate([f for _, f in found])).tobytes()
-        yield pa.record_batch([pa.array([rows[row][1]]), pa.array([groups]), pa.array([bits])], ["shard", "groups", "starts"])
+    flags = np.empty((len(sort), 2), bool)
+    flags[sort, 0] = doc[sort] > doc[sort[new]][equal]
+    flags[sort, 1] = ~alone[equal]
+    return [f.ravel() for f in np.split(flags, np.cumsum([f.shape[1] for f in facts])[:-1])]
+
+
+def _repeated_strings(messages: list[bytes], width: int) -> list[np.ndarray]:
+    """A flag per start in each run: the string there also starts in an earlier document."""
+    facts, runs = [], []
+    for message in messages:
+        count = int.from_bytes(message[:8], "little")
+        facts.append(np.frombuffer(message, np.int64, 3 * count, 8).reshape(3, -1))
+        ends = 8 + 24 * count + np.cumsum(facts[-1][2] + width - 1)
+        runs += [message[a:b] for a, b in zip([8 + 24 * count, *ends[:-1].tolist()], ends.tolist())]
+    anchor, doc, _ = np.concatenate(facts, axis=1)
+    sort = np.lexsort((doc, anchor))
+    found: list[np.ndarray] = [np.zeros(0, bool)] * len(runs)
+    for i, flags in zip(sort.tolist(), repeated_starts([runs[i] for i in sort], doc[sort], width, anchors=anchor[sort])):
+        found[i] = flags
+    ends = np.cumsum([f.shape[1] for f in facts]).tolist()
+    return [np.concatenate(found[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+
+
+#: What shards tell the buckets, step by step, and how a bucket finds its answers.
+STEPS = {"anchors": _shared_anchors, "contents": _equal_runs, "texts": _repeated_strings}
 
 
 def _write_shards(docs: DataFrame, folder: str) -> DataFrame:
@@ -413,73 +486,50 @@ def repeated_passages(docs: DataFrame, width: int = 50, with_kept: bool = False)
     names = _write_shards(docs, folder)
     count = names.count()
     tasks = max(1, min(count, 20_000))
-    buckets = max(1, count)
+    # In a large corpus a bucket serves more text, or the messages would become many and tiny.
+    buckets = max(1, min(count, 200), count // 16)
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
         for batch in batches:
-            for name in batch.column(0).to_pylist():
-                shard = Shard(folder, name)
-                shard.runs(width)
-                sort = np.lexsort((shard.doc, shard.anchor))
-                anchor, doc = shard.anchor[sort], shard.doc[sort]
-                # One row says that the shard has the anchor, a second one that two of its documents do.
-                new = np.ones(len(sort), bool)
-                new[1:] = anchor[1:] != anchor[:-1]
-                heads = np.flatnonzero(new)
-                lasts = np.append(heads[1:], len(sort)) - 1
-                several = anchor[heads][doc[heads] != doc[lasts]] if len(heads) else anchor
-                out = np.concatenate((anchor[heads], several)).view(np.int64)
-                out = pa.concat_arrays([pa.array(out), pa.nulls(1, pa.int64())])  # every shard has a row
-                yield pa.record_batch([pa.array([name] * len(out)), out], ["shard", "anchor"])
-
-    found = names.repartition(tasks).mapInArrow(anchors, "shard string, anchor long")
-    counted = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1 OR anchor IS NULL")
-    shards = stored(counted.groupBy("shard").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, shared in zip(batch.column("shard").to_pylist(), batch.column("anchors")):
-                shard = Shard(folder, name)
-                shard.shared_runs(width, shared.values.to_numpy().view(np.uint64))
-                pick = shard.earliest
-                bucket = (shard.anchor[pick] >> np.uint64(20)) % np.uint64(buckets)
-                sort = np.argsort(bucket, kind="stable")
-                for part in np.split(sort, np.flatnonzero(np.diff(bucket[sort])) + 1) if len(sort) else []:
-                    at = pick[part]
-                    runs = b"".join(shard.text[a:b].tobytes() for a, b in zip(shard.first[at], shard.stop[at] + width - 1))
-                    facts = np.stack([part, shard.anchor[at].view(np.int64), shard.content[at].view(np.int64), shard.doc[at], shard.stop[at] - shard.first[at]])
-                    row = [int(bucket[part[0]])], [name], [facts.tobytes()], [len(runs)], [pa.compress(runs, "zstd", asbytes=True)]
-                    yield pa.record_batch([pa.array(c) for c in row], ["bucket", "shard", "facts", "size", "runs"])
-
-    dealt = shards.repartition(tasks).mapInArrow(deal, "bucket long, shard string, facts binary, size long, runs binary")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and held[0][0] != row[0]:
-                    yield from _compare_bucket(held, width)
-                    held = []
-                held.append(row)
-        if held:
-            yield from _compare_bucket(held, width)
-
-    flags = (
-        dealt.repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(compare, "shard string, groups binary, starts binary")
-        .groupBy("shard")
-        .agg(F.collect_list(F.struct("groups", "starts")).alias("repeats"))
-    )
+            for name, answers in zip(*(c.to_pylist() for c in batch.columns)):
+                yield name, Shard(folder, name, width, buckets, {(a["step"], a["bucket"]): a["flags"] for a in answers})
+
+    def tell(step: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, shard in shards(batches):
+            messages = getattr(shard, step)()
+            packed = [pa.compress(m, "zstd", asbytes=True) for m in messages.values()]
+            columns = [pa.array(list(messages), pa.int64()), pa.array([name] * len(messages), pa.string())]
+            columns += [pa.array(map(len, messages.values()), pa.int64()), pa.array(packed, pa.binary())]
+            yield pa.record_batch(columns, ["bucket", "shard", "size", "message"])
+
+    def answer(step: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for bucket, told in groupby(rows, itemgetter(0)):
+            _, names, sizes, packed = zip(*told)
+            found = STEPS[step]([pa.decompress(m, size, "zstd", asbytes=True) for m, size in zip(packed, sizes)], width)
+            flags = [(name, np.packbits(f).tobytes()) for name, f in zip(names, found) if f.any()]
+            columns = [pa.array([x[0] for x in flags], pa.string()), pa.array([step] * len(flags), pa.string())]
+            columns += [pa.array([bucket] * len(flags), pa.int64()), pa.array([x[1] for x in flags], pa.binary())]
+            yield pa.record_batch(columns, ["shard", "step", "bucket", "flags"])
+
+    # A row without flags keeps the shards that get no answer.
+    known = names.selectExpr("shard", "'' AS step", "0L AS bucket", "CAST(NULL AS BINARY) AS flags")
+
+    def informed() -> DataFrame:
+        answers = F.collect_list(F.struct("step", "bucket", "flags")).alias("answers")
+        return known.groupBy("shard").agg(answers).repartition(tasks)
+
+    for step in STEPS:
+        told = informed().mapInArrow(partial(tell, step), "bucket long, shard string, size long, message binary")
+        answers = told.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(partial(answer, step), known.schema)
+        # Answers are small: dealt by shard, they land in few files.
+        known = known.union(stored(answers.repartition("shard"), f"repeated-{step}"))
+
     kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
     kinds |= {"kept_sha256": "string"} | ({"kept": "binary"} if with_kept else {})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, shared, repeats in zip(batch.column("shard").to_pylist(), batch.column("anchors"), batch.column("repeats").to_pylist()):
-                shard = Shard(folder, name)
-                shard.shared_runs(width, shared.values.to_numpy().view(np.uint64))
-                removed = shard.covered(width, repeats or [])
-                yield shard.report(removed, list(kinds))
+        for _, shard in shards(batches):
+            yield shard.report(shard.covered(), list(kinds))
 
-    return shards.join(flags, "shard", "left").repartition(tasks).mapInArrow(remove, ", ".join(f"{k} {v}" for k, v in kinds.items()))
+    return informed().mapInArrow(remove, ", ".join(f"{k} {v}" for k, v in kinds.items()))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 
 import numpy as np
 import xxhash
@@ -153,6 +154,22 @@ def test_repeated_passages(spark):
     assert text(map(tuple, got.collect())) == text(brute_passages(docs, 50))
 
 
+def test_copies_are_found_without_shuffling_their_text(spark):
+    text = "".join(random.Random(4).choices(string.ascii_letters + string.digits, k=400_000))
+    docs = spark.createDataFrame([(i, text) for i in range(8)], DOCS).repartitionByRange(8, "doc_id")
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes():
+        files = blocks.getAllFiles()
+        return {f.getPath(): f.length() for f in map(files.apply, range(files.size()))}
+
+    before = sizes()
+    removed = {r.doc_id: r.n_removed for r in passages.repeated_passages(docs).collect()}
+    assert removed == {i: 400_000 if i else 0 for i in range(8)}
+    shuffled = sum(size for path, size in sizes().items() if path not in before)
+    assert 0 < shuffled < 2.5 * 8 * len(text), shuffled
+
+
 def test_arrays_are_matched_by_binary_search():
     rng = random.Random(2)
     pool = ["".join(rng.choices("abc", k=40)) for _ in range(8)]
